@@ -46,7 +46,7 @@ def missing_fields(fields: list[tuple[str, str]]) -> Column:
 def parse_price(raw: Column) -> Column:
     """The price as a double, or null when it is not a valid positive number."""
     number = F.regexp_extract(raw, PRICE_PATTERN, 1)
-    value = F.try_cast(number, "double")
+    value = number.try_cast("double")
     return F.when(raw.rlike(PRICE_PATTERN) & (value > 0), value)
 
 
@@ -61,7 +61,7 @@ def variant_to_long(v: Column) -> Column:
     as_text = F.try_variant_get(v, "$", "string")
     return (F.when(kind == "STRING",
                    F.when(as_text.rlike(INTEGER_TEXT_PATTERN),
-                          F.try_cast(F.regexp_extract(as_text, INTEGER_TEXT_PATTERN, 1), "bigint")))
+                          F.regexp_extract(as_text, INTEGER_TEXT_PATTERN, 1).try_cast("bigint")))
             .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint"))
             .when(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"), F.lit(None).cast("bigint"))
             .otherwise(F.try_variant_get(v, "$", "bigint")))

@@ -53,3 +53,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Pandas-backed stages import their functions on the executors.  The
+    package is zipped once per session into the shared checkpoint folder and
+    added with ``addPyFile``, as ``--py-files`` would, so jobs work however
+    the application was launched.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    if spark.conf.get("storelytics.shipped", "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    data = buf.getvalue()
+    target = f"{checkpoint_root(spark)}/pyfiles/storelytics-{hashlib.sha1(data).hexdigest()[:12]}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, False)
+        out.write(bytearray(data))
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("storelytics.shipped", "true")

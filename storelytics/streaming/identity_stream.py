@@ -29,6 +29,7 @@ from storelytics.plans.accounts import (CREDENTIALS_INVALID, EMAIL_EXISTS, EMAIL
                                         UNKNOWN_USER, email_invalid, registration_static_error,
                                         required_field_error)
 from storelytics.functions.validation import first_error as first_rule
+from storelytics.session import ship_package
 from storelytics.sources.tables import read_table
 from storelytics.streaming.batch_sinks import read_batch_outputs, write_batch_output
 from storelytics.streaming.sources import read_log_stream
@@ -90,6 +91,7 @@ def _apply_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
 
 def identity_verdict_stream(requests: DataFrame, account: DataFrame) -> DataFrame:
     """Streaming verdicts over the starting ``account`` table."""
+    ship_package(requests.sparkSession)
     acc = account.select(store_key("email").alias("_ak"),
                          *[F.col(c).alias(f"_a_{c}") for c in ("email", "credential", "forename", "surname", "role")])
     login_static = first_rule(

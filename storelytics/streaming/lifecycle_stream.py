@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from storelytics.plans.lifecycle import (INVALID_ORDER_ID, MISSING_AUTH, MISSING_ORDER_ID, REQUIRED_ROLE,
                                          lifecycle_state)
 from storelytics.plans.reports import COMPLETE, product_statistics
+from storelytics.session import ship_package
 from storelytics.sources.tables import read_table
 from storelytics.streaming.sources import read_log_stream
 
@@ -113,33 +114,45 @@ def apply_command(st: dict, cmd: dict) -> str | None:
     return None
 
 
+_OUT_COLUMNS = ["seq", "order_id", "action", "error", "prev_status", "status", "courier", "escrow_state",
+                "courier_wallet"]
+_CMD_FIELDS = ("action", "actor", "roles", "wallet", "wallet_error", "amount")
+
+
+def _group_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(pdfs)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values("seq", kind="stable").drop_duplicates("seq")
+    return rows
+
+
 def _apply_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq").drop_duplicates("seq")
+    rows = _group_rows(pdfs)
     order_id = _none(key[0])
     out = []
     if order_id is None:
         if state.exists:
             return
-        for r in rows.itertuples(index=False):
-            roles = r.roles
-            error = MISSING_AUTH if roles is None or REQUIRED_ROLE[r.action] not in list(roles) else MISSING_ORDER_ID
-            out.append((int(r.seq), None, r.action, error, None, None, None, None, None))
+        for action, roles, seq in zip(rows["action"], rows["roles"], rows["seq"]):
+            error = MISSING_AUTH if roles is None or REQUIRED_ROLE[action] not in list(roles) else MISSING_ORDER_ID
+            out.append((int(seq), None, action, error, None, None, None, None, None))
         state.update((True, None, None, None, None, None, None, None, int(rows["seq"].max())))
     else:
         if state.exists:
             st = dict(zip(_STATE_FIELDS, state.get))
         else:
-            first = rows.iloc[0]
-            st = {f: _none(first[f"_s_{f}"]) for f in _STATE_FIELDS if f not in ("known", "last_seq")}
-            st["known"] = bool(_none(first["_s_known"]))
+            st = {f: _none(rows[f"_s_{f}"].iat[0]) for f in _STATE_FIELDS if f not in ("known", "last_seq")}
+            st["known"] = bool(_none(rows["_s_known"].iat[0]))
             if st["value"] is not None:
                 st["value"] = int(st["value"])
             st["last_seq"] = None
-        for r in rows.to_dict("records"):
-            seq = int(r["seq"])
+        columns = [rows["seq"]] + [rows[f] for f in _CMD_FIELDS]
+        for seq, *values in zip(*columns):
+            seq = int(seq)
             if st["last_seq"] is not None and seq <= st["last_seq"]:
                 continue
-            cmd = {k: _none(r[k]) for k in ("action", "actor", "roles", "wallet", "wallet_error", "amount")}
+            cmd = {k: _none(v) for k, v in zip(_CMD_FIELDS, values)}
             prev = st["status"]
             error = apply_command(st, cmd)
             st["last_seq"] = seq
@@ -150,12 +163,12 @@ def _apply_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
                 out.append((seq, order_id, cmd["action"], error, None, None, None, None, None))
         state.update(tuple(st[f] for f in _STATE_FIELDS))
     if out:
-        yield pd.DataFrame(out, columns=["seq", "order_id", "action", "error", "prev_status", "status",
-                                         "courier", "escrow_state", "courier_wallet"])
+        yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
 
 
 def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame) -> DataFrame:
     """Streaming verdicts of ``commands`` over the starting ``state``."""
+    ship_package(commands.sparkSession)
     start = state.select("order_id", *[F.col(c).alias(f"_s_{c}") for c in
                                        ("status", "customer", "courier", "escrow_state", "customer_wallet",
                                         "courier_wallet", "value")], F.lit(True).alias("_s_known"))

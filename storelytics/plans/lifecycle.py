@@ -200,6 +200,9 @@ def replay_lifecycle(orders: DataFrame, escrow: DataFrame | None, commands: Data
     state = lifecycle_state(orders, escrow).withColumn("_known", F.lit(True))
     joined = (cmds.where(F.col("order_id").isNotNull()).join(state, "order_id", "left")
               .withColumn("_known", F.coalesce("_known", F.lit(False))))
+    # Materialise the judged commands and the per-order times once: the three
+    # aggregates, the verdicts and the final state all read them, each with a
+    # different column set, so their shuffles would not be shared otherwise.
     checked = _with_static_checks(joined).checkpoint()
     times = _transition_times(checked).checkpoint()
     verdicts = _verdict(checked.join(times, "order_id", "left")).unionByName(no_id)

@@ -6,7 +6,6 @@ Each job takes ``(spark, store_dir)`` and returns its result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storelytics.plans import history, reports, search
 from storelytics.sources import sinks
@@ -18,8 +17,7 @@ def product_statistics_report(spark: SparkSession, store_dir: str, out_path: str
     s = load_store(spark, store_dir)
     result = reports.product_statistics(s.product, s.order_line, s.store_order)
     if out_path:
-        sinks.write_json_document(
-            reports.statistics_document(result, F.struct("name", "sold", "waiting")), out_path)
+        sinks.write_json_document(reports.product_statistics_items(result), "name", out_path)
     return result
 
 
@@ -28,7 +26,7 @@ def category_statistics_report(spark: SparkSession, store_dir: str, out_path: st
     s = load_store(spark, store_dir)
     result = reports.category_statistics(s.category, s.product_category, s.order_line, s.store_order)
     if out_path:
-        sinks.write_json_document(reports.category_statistics_document(result), out_path)
+        sinks.write_json_document(reports.category_statistics_items(result), "rank", out_path)
     return result
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelytics.operators.joins import left_join_nullable
+
 
 def first_error(rows: DataFrame, key: list[str], position: str, error: str = "error") -> DataFrame:
     """Earliest error per group: (key..., position, error) for groups with an error.
@@ -30,6 +32,6 @@ def repeats_earlier(rows: DataFrame, group: list[str | Column], order: str,
                                for i, g in enumerate(group)])
     gcols = [f"_g{i}" for i in range(len(group))]
     firsts = keyed.groupBy(*gcols).agg(F.min(order).alias("_first"))
-    return (keyed.join(firsts, gcols, "left")
+    return (left_join_nullable(keyed, firsts, gcols)
             .withColumn(flag, F.coalesce(F.col(order) > F.col("_first"), F.lit(False)))
             .drop(*gcols, "_first"))

@@ -136,21 +136,15 @@ def ordered_products(sold: DataFrame, waiting: DataFrame) -> DataFrame:
     return sold.select("name").unionByName(waiting.select("name")).distinct()
 
 
-def statistics_document(report: DataFrame, item) -> DataFrame:
-    """A one-row DataFrame holding ``{"statistics": [...]}`` as JSON text.
-
-    ``item`` is the column serialised per row.  Rows are gathered with one
-    aggregate, which is meant for the report sizes of a catalog, not for
-    order-level data.
-    """
-    return report.agg(F.to_json(F.struct(F.collect_list(item).alias("statistics"))).alias("json"))
+def product_statistics_items(report: DataFrame) -> DataFrame:
+    """One JSON object per product row, keyed by name, for the statistics document."""
+    return report.select("name", F.to_json(F.struct("name", "sold", "waiting")).alias("json"))
 
 
-def category_statistics_document(ranked: DataFrame) -> DataFrame:
-    """``{"statistics": [name, ...]}`` in rank order."""
-    ordered = F.array_sort(F.collect_list(F.struct("rank", "name")))
-    return ranked.agg(F.to_json(F.struct(F.transform(ordered, lambda s: s["name"]).alias("statistics")))
-                      .alias("json"))
+def category_statistics_items(ranked: DataFrame) -> DataFrame:
+    """One JSON string per category, keyed by rank, for the statistics document."""
+    return ranked.select("rank", F.to_json(F.array("name")).substr(F.lit(2), F.length(F.to_json(F.array("name"))) - 2)
+                         .alias("json"))
 
 
 PRODUCT_STATISTICS_SQL = """

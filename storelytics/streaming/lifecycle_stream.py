@@ -1,12 +1,14 @@
 """Order lifecycle applied as commands arrive.
 
-Commands are grouped by order and applied in ``seq`` order by a stateful
-operator that keeps each order's state (status, courier, escrow state,
-courier wallet and the last applied ``seq``) between micro-batches.  A
-command whose ``seq`` was already applied to its order is skipped, so a
-repeated delivery of the log, in the same or a later micro-batch, is not
-applied twice.  Commands without an order id are their own group, keyed by
-``seq``, so each is judged exactly once.
+Commands are hashed by order id into a fixed number of buckets.  A
+stateful processor handles a whole bucket per call and keeps each order's
+state (status, courier, escrow state, courier wallet and the last applied
+``seq``) in a map state entry keyed by order id, so a micro-batch costs one
+Python call per bucket, not per order, while state stays per order in the
+RocksDB state store.  Commands apply in ``seq`` order per order; a command
+whose ``seq`` was already applied is skipped, so a repeated delivery of the
+log, in the same or a later micro-batch, is not applied twice.  A command
+without an order id is keyed by its negated ``seq`` and judged once.
 
 Verdicts stream into a Parquet folder (exactly-once through the sink's
 commit log); every accepted command also records the order's new state, so
@@ -17,12 +19,14 @@ latest recorded state per order.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storelytics.plans.lifecycle import (INVALID_ORDER_ID, MISSING_AUTH, MISSING_ORDER_ID, REQUIRED_ROLE,
                                          lifecycle_state)
@@ -119,64 +123,91 @@ _OUT_COLUMNS = ["seq", "order_id", "action", "error", "prev_status", "status", "
 _CMD_FIELDS = ("action", "actor", "roles", "wallet", "wallet_error", "amount")
 
 
-def _group_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = list(pdfs)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values("seq", kind="stable").drop_duplicates("seq")
-    return rows
-
-
-def _apply_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _group_rows(pdfs)
-    order_id = _none(key[0])
-    out = []
-    if order_id is None:
-        if state.exists:
-            return
-        for action, roles, seq in zip(rows["action"], rows["roles"], rows["seq"]):
-            error = MISSING_AUTH if roles is None or REQUIRED_ROLE[action] not in list(roles) else MISSING_ORDER_ID
-            out.append((int(seq), None, action, error, None, None, None, None, None))
-        state.update((True, None, None, None, None, None, None, None, int(rows["seq"].max())))
-    else:
-        if state.exists:
-            st = dict(zip(_STATE_FIELDS, state.get))
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_BUCKETS = 256
+
+# Columns handed to the processor, in this order.
+_START_COLUMNS = ["status", "customer", "courier", "escrow_state", "customer_wallet", "courier_wallet", "value"]
+_INPUT_COLUMNS = (["order_id", "seq"] + list(_CMD_FIELDS) + [f"_s_{c}" for c in _START_COLUMNS]
+                  + ["_s_known", "_bucket"])
+
+
+class OrderLifecycleProcessor(StatefulProcessor):
+    """Applies one bucket's commands order by order, with per-order map state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.orders = handle.getMapState("orders", "key long", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = list(rows)
+        df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        df.columns = _INPUT_COLUMNS
+        df = df.assign(_key=df["order_id"].fillna(-df["seq"]).astype("int64"))
+        df = df.sort_values(["_key", "seq"], kind="stable")
+        out = []
+        for state_key, group in df.groupby("_key", sort=False):
+            out.extend(self._apply_order(int(state_key), group))
+        if out:
+            yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
+
+    def _apply_order(self, state_key: int, group: pd.DataFrame) -> list:
+        k = (state_key,)
+        out = []
+        if state_key < 0:
+            if self.orders.containsKey(k):
+                return out
+            r = group.iloc[0]
+            roles = r["roles"]
+            error = MISSING_AUTH if roles is None or REQUIRED_ROLE[r["action"]] not in list(roles) else MISSING_ORDER_ID
+            out.append((int(r["seq"]), None, r["action"], error, None, None, None, None, None))
+            self.orders.updateValue(k, (True, None, None, None, None, None, None, None, int(r["seq"])))
+            return out
+        if self.orders.containsKey(k):
+            st = dict(zip(_STATE_FIELDS, self.orders.getValue(k)))
         else:
-            st = {f: _none(rows[f"_s_{f}"].iat[0]) for f in _STATE_FIELDS if f not in ("known", "last_seq")}
-            st["known"] = bool(_none(rows["_s_known"].iat[0]))
+            st = {c: _none(group[f"_s_{c}"].iat[0]) for c in _START_COLUMNS}
+            st["known"] = bool(_none(group["_s_known"].iat[0]))
             if st["value"] is not None:
                 st["value"] = int(st["value"])
             st["last_seq"] = None
-        columns = [rows["seq"]] + [rows[f] for f in _CMD_FIELDS]
-        for seq, *values in zip(*columns):
+        for seq, *values in zip(group["seq"], *[group[f] for f in _CMD_FIELDS]):
             seq = int(seq)
             if st["last_seq"] is not None and seq <= st["last_seq"]:
                 continue
-            cmd = {k: _none(v) for k, v in zip(_CMD_FIELDS, values)}
+            cmd = {c: _none(v) for c, v in zip(_CMD_FIELDS, values)}
             prev = st["status"]
             error = apply_command(st, cmd)
             st["last_seq"] = seq
             if error is None:
-                out.append((seq, order_id, cmd["action"], None, prev, st["status"], st["courier"],
+                out.append((seq, state_key, cmd["action"], None, prev, st["status"], st["courier"],
                             st["escrow_state"], st["courier_wallet"]))
             else:
-                out.append((seq, order_id, cmd["action"], error, None, None, None, None, None))
-        state.update(tuple(st[f] for f in _STATE_FIELDS))
-    if out:
-        yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
+                out.append((seq, state_key, cmd["action"], error, None, None, None, None, None))
+        self.orders.updateValue(k, tuple(st[f] for f in _STATE_FIELDS))
+        return out
+
+    def close(self) -> None:
+        pass
+
+
+# The processor runs in Python processes that may not have this package
+# installed; pickling this module by value makes it self-contained.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame) -> DataFrame:
+def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming verdicts of ``commands`` over the starting ``state``."""
-    ship_package(commands.sparkSession)
-    start = state.select("order_id", *[F.col(c).alias(f"_s_{c}") for c in
-                                       ("status", "customer", "courier", "escrow_state", "customer_wallet",
-                                        "courier_wallet", "value")], F.lit(True).alias("_s_known"))
-    joined = (commands.join(start, "order_id", "left")
-              .withColumn("_null_seq", F.when(F.col("order_id").isNull(), F.col("seq"))))
-    return (joined.groupBy("order_id", "_null_seq")
-            .applyInPandasWithState(_apply_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    spark = commands.sparkSession
+    ship_package(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    start = state.select("order_id", *[F.col(c).alias(f"_s_{c}") for c in _START_COLUMNS],
+                         F.lit(True).alias("_s_known"))
+    bucket = F.pmod(F.xxhash64(F.coalesce(F.col("order_id"), -F.col("seq"))), F.lit(buckets))
+    joined = (commands.join(start, "order_id", "left").withColumn("_bucket", bucket)
+              .select(*_INPUT_COLUMNS))
+    return (joined.groupBy("_bucket")
+            .transformWithStateInPandas(statefulProcessor=OrderLifecycleProcessor(),
+                                        outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None"))
 
 
 def run_lifecycle_stream(spark: SparkSession, store_dir: str, work_dir: str, escrow: bool = True,

@@ -1,8 +1,9 @@
 """Sign-ups, sign-ins and deletions applied as one stream in arrival order.
 
-Requests are grouped by the account they address and applied in ``seq``
-order by a stateful operator that keeps the current account (or its
-absence) per email between micro-batches: an accepted sign-up creates the
+Requests are hashed by the account they address into a fixed number of
+buckets; a stateful processor handles a bucket per call, applies each
+account's requests in ``seq`` order and keeps the current account (or its
+absence) per email in a map state entry between micro-batches: an accepted sign-up creates the
 account, so a later sign-in with it succeeds and a later sign-up of the
 email fails; an accepted deletion removes it again.
 
@@ -10,18 +11,21 @@ The state key is the lower-cased email of the stored account the request
 matches (ignoring case and accents), else the request's own email lower-cased.
 Only requests that pass the email form rule, which admits ASCII alone,
 create accounts, and for ASCII text lower-casing is exactly the store's
-case- and accent-blind comparison.  Requests without an email are keyed by
-their ``seq`` and judged alone.
+case- and accent-blind comparison.  Requests without an email need no
+state and are judged alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storelytics.functions.text import store_key
 from storelytics.operators.ids import assign_increasing_ids, max_key
@@ -45,55 +49,100 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
-def _apply_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-    if state.exists:
-        present, email, cred, fn, sn, role = state.get
-        acct = dict(email=email, credential=cred, forename=fn, surname=sn, role=role) if present else None
-    else:
-        first = rows.iloc[0]
-        acct = None
-        if _none(first["_a_email"]) is not None:
-            acct = {f: _none(first[f"_a_{f}"]) for f in ("email", "credential", "forename", "surname", "role")}
-    out = []
-    for r in rows.to_dict("records"):
-        route, static = r["route"], _none(r["_static"])
-        error, change, fields = static, None, (None,) * 5
-        if static is None:
-            if route in REGISTER_ROUTES:
-                if acct is not None:
-                    error = EMAIL_EXISTS
-                else:
-                    acct = dict(email=r["email"], credential=r["credential"], forename=r["forename"],
-                                surname=r["surname"], role=REGISTER_ROUTES[route])
-                    change = "add"
-            elif route == "login":
-                if acct is None or acct["credential"] != r["credential"]:
-                    error = CREDENTIALS_INVALID
-            elif route == "delete":
-                if acct is None:
-                    error = UNKNOWN_USER
-                else:
-                    change = "remove"
-                    fields = (acct["email"], None, None, None, None)
-                    acct = None
-        if change == "add":
-            fields = (acct["email"], acct["credential"], acct["forename"], acct["surname"], acct["role"])
-        out.append((int(r["seq"]), route, error, change) + fields)
-    if _none(key[0]) is not None:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_BUCKETS = 64
+_ACCOUNT_FIELDS = ("email", "credential", "forename", "surname", "role")
+# Columns handed to the processor, in this order.
+_INPUT_COLUMNS = (["seq", "route", "email", "credential", "forename", "surname", "_static", "_key"]
+                  + [f"_a_{c}" for c in _ACCOUNT_FIELDS] + ["_bucket"])
+_OUT_COLUMNS = ["seq", "route", "error", "change", "email", "credential", "forename", "surname", "role"]
+
+
+def apply_request(acct: dict | None, r: dict) -> tuple[dict | None, str | None, str | None, tuple]:
+    """Judge one request against the current account of its email.
+
+    Returns (account after the request, error, change, changed account fields).
+    """
+    route, error = r["route"], _none(r["_static"])
+    change, fields = None, (None,) * 5
+    if error is None:
+        if route in REGISTER_ROUTES:
+            if acct is not None:
+                error = EMAIL_EXISTS
+            else:
+                acct = dict(email=r["email"], credential=r["credential"], forename=r["forename"],
+                            surname=r["surname"], role=REGISTER_ROUTES[route])
+                change = "add"
+                fields = tuple(acct[f] for f in _ACCOUNT_FIELDS)
+        elif route == "login":
+            if acct is None or acct["credential"] != r["credential"]:
+                error = CREDENTIALS_INVALID
+        elif route == "delete":
+            if acct is None:
+                error = UNKNOWN_USER
+            else:
+                change = "remove"
+                fields = (acct["email"], None, None, None, None)
+                acct = None
+    return acct, error, change, fields
+
+
+class AccountRequestProcessor(StatefulProcessor):
+    """Applies one bucket's requests email by email, with per-email map state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.accounts = handle.getMapState("accounts", "key string", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = list(rows)
+        df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        df.columns = _INPUT_COLUMNS
+        df = df.sort_values(["_key", "seq"], kind="stable")
+        out = []
+        keyless = df["_key"].isna()
+        for r in df[keyless].to_dict("records"):
+            _, error, change, fields = apply_request(None, r)
+            out.append((int(r["seq"]), r["route"], error, change) + fields)
+        for email_key, group in df[~keyless].groupby("_key", sort=False):
+            out.extend(self._apply_key(email_key, group))
+        if out:
+            yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
+
+    def _apply_key(self, email_key: str, group: pd.DataFrame) -> list:
+        k = (email_key,)
+        if self.accounts.containsKey(k):
+            present, *values = self.accounts.getValue(k)
+            acct = dict(zip(_ACCOUNT_FIELDS, values)) if present else None
+        else:
+            first = group.iloc[0]
+            acct = None
+            if _none(first["_a_email"]) is not None:
+                acct = {f: _none(first[f"_a_{f}"]) for f in _ACCOUNT_FIELDS}
+        out = []
+        for r in group.to_dict("records"):
+            acct, error, change, fields = apply_request(acct, r)
+            out.append((int(r["seq"]), r["route"], error, change) + fields)
         if acct is None:
-            state.update((False, None, None, None, None, None))
+            self.accounts.updateValue(k, (False, None, None, None, None, None))
         else:
-            state.update((True, acct["email"], acct["credential"], acct["forename"], acct["surname"], acct["role"]))
-    yield pd.DataFrame(out, columns=["seq", "route", "error", "change", "email", "credential", "forename",
-                                     "surname", "role"])
+            self.accounts.updateValue(k, (True,) + tuple(acct[f] for f in _ACCOUNT_FIELDS))
+        return out
+
+    def close(self) -> None:
+        pass
+
+
+# The processor runs in Python processes that may not have this package
+# installed; pickling this module by value makes it self-contained.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def identity_verdict_stream(requests: DataFrame, account: DataFrame) -> DataFrame:
+def identity_verdict_stream(requests: DataFrame, account: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming verdicts over the starting ``account`` table."""
-    ship_package(requests.sparkSession)
-    acc = account.select(store_key("email").alias("_ak"),
-                         *[F.col(c).alias(f"_a_{c}") for c in ("email", "credential", "forename", "surname", "role")])
+    spark = requests.sparkSession
+    ship_package(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    acc = account.select(store_key("email").alias("_ak"), *[F.col(c).alias(f"_a_{c}") for c in _ACCOUNT_FIELDS])
     login_static = first_rule(
         (required_field_error().isNotNull(), required_field_error()),
         (email_invalid(), F.lit(EMAIL_INVALID)),
@@ -101,13 +150,16 @@ def identity_verdict_stream(requests: DataFrame, account: DataFrame) -> DataFram
     static = (F.when(F.col("route").isin(list(REGISTER_ROUTES)), registration_static_error())
               .when(F.col("route") == "login", login_static)
               .when((F.col("route") == "delete") & F.col("email").isNull(), F.lit(UNKNOWN_USER)))
+    email_key = F.lower(F.coalesce("_a_email", "email"))
     joined = (requests.withColumn("_static", static)
               .join(acc, store_key("email") == F.col("_ak"), "left")
-              .withColumn("_key", F.lower(F.coalesce("_a_email", "email")))
-              .withColumn("_seq_key", F.when(F.col("_key").isNull(), F.col("seq"))))
-    return (joined.groupBy("_key", "_seq_key")
-            .applyInPandasWithState(_apply_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+              .withColumn("_key", email_key)
+              .withColumn("_bucket", F.pmod(F.xxhash64(F.coalesce(email_key, F.col("seq").cast("string"))),
+                                            F.lit(buckets)))
+              .select(*_INPUT_COLUMNS))
+    return (joined.groupBy("_bucket")
+            .transformWithStateInPandas(statefulProcessor=AccountRequestProcessor(),
+                                        outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None"))
 
 
 def run_identity_stream(spark: SparkSession, store_dir: str, work_dir: str, requests_dir: str | None = None,

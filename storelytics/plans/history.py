@@ -42,8 +42,11 @@ def order_history(orders: DataFrame, lines: DataFrame, product: DataFrame, links
         orders = customer_orders(orders, email)
     lists = product_category_lists(links, category)
     p = product.select(F.col("id").alias("product_id"), "name", "price")
-    items = (lines.select("order_id", "line_no", "product_id", "quantity")
-             .join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    order_lines = lines.select("order_id", "line_no", "product_id", "quantity")
+    if email is not None:
+        # Only the chosen customer's lines are priced and nested.
+        order_lines = order_lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    items = (order_lines
              .join(p, "product_id")
              .join(lists, "product_id", "left")
              .groupBy("order_id")

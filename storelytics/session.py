@@ -19,7 +19,15 @@ SESSION_DEFAULTS = {
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the store jobs' defaults."""
+    """Create (or reuse) a session with the store jobs' defaults.
+
+    On a cluster, size ``spark.sql.shuffle.partitions`` so that a shuffle
+    partition of the largest table (order lines or commands) stays around
+    128-256 MB, e.g. total shuffled bytes / 200 MB; adaptive execution then
+    coalesces small partitions and splits skewed ones.  Keep
+    ``spark.sql.files.maxPartitionBytes`` at 128-256 MB for the Parquet scans,
+    and set ``spark.checkpoint.dir`` to a folder every executor can reach.
+    """
     builder = SparkSession.builder.appName("storelytics")
     if master:
         builder = builder.master(master)

@@ -1,4 +1,7 @@
-"""A tiny hand-built store with hand-derived answers, plus a few odd rows."""
+"""A tiny hand-built store with hand-derived answers, plus a few odd rows.
+
+All emails, credentials and wallet addresses here are made up for the tests.
+"""
 
 import datetime as dt
 

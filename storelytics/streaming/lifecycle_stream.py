@@ -5,7 +5,8 @@ stateful processor handles a whole bucket per call and keeps each order's
 state (status, courier, escrow state, courier wallet and the last applied
 ``seq``) in a map state entry keyed by order id, so a micro-batch costs one
 Python call per bucket, not per order, while state stays per order in the
-RocksDB state store.  Commands apply in ``seq`` order per order; a command
+RocksDB state store.  The stored orders and escrow contracts are loaded as
+the initial state when the query first starts.  Commands apply in ``seq`` order per order; a command
 whose ``seq`` was already applied is skipped, so a repeated delivery of the
 log, in the same or a later micro-batch, is not applied twice.  A command
 without an order id is keyed by its negated ``seq`` and judged once.
@@ -128,8 +129,8 @@ DEFAULT_BUCKETS = 256
 
 # Columns handed to the processor, in this order.
 _START_COLUMNS = ["status", "customer", "courier", "escrow_state", "customer_wallet", "courier_wallet", "value"]
-_INPUT_COLUMNS = (["order_id", "seq"] + list(_CMD_FIELDS) + [f"_s_{c}" for c in _START_COLUMNS]
-                  + ["_s_known", "_bucket"])
+_INPUT_COLUMNS = ["order_id", "seq"] + list(_CMD_FIELDS) + ["_bucket"]
+_INITIAL_COLUMNS = ["order_id"] + _START_COLUMNS + ["_bucket"]
 
 
 class OrderLifecycleProcessor(StatefulProcessor):
@@ -138,6 +139,16 @@ class OrderLifecycleProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.orders = handle.getMapState("orders", "key long", STATE_SCHEMA)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        """Load the stored state of the bucket's orders when the query first starts."""
+        frame = initialState.copy()
+        frame.columns = _INITIAL_COLUMNS
+        for row in frame.itertuples(index=False):
+            value = _none(row.value)
+            self.orders.updateValue((int(row.order_id),), (
+                True, _none(row.status), _none(row.customer), _none(row.courier), _none(row.escrow_state),
+                _none(row.customer_wallet), _none(row.courier_wallet), None if value is None else int(value), None))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frames = list(rows)
         df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
@@ -165,11 +176,8 @@ class OrderLifecycleProcessor(StatefulProcessor):
         if self.orders.containsKey(k):
             st = dict(zip(_STATE_FIELDS, self.orders.getValue(k)))
         else:
-            st = {c: _none(group[f"_s_{c}"].iat[0]) for c in _START_COLUMNS}
-            st["known"] = bool(_none(group["_s_known"].iat[0]))
-            if st["value"] is not None:
-                st["value"] = int(st["value"])
-            st["last_seq"] = None
+            st = dict.fromkeys(_STATE_FIELDS)
+            st["known"] = False
         for seq, *values in zip(group["seq"], *[group[f] for f in _CMD_FIELDS]):
             seq = int(seq)
             if st["last_seq"] is not None and seq <= st["last_seq"]:
@@ -195,19 +203,28 @@ class OrderLifecycleProcessor(StatefulProcessor):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _bucket_of(order_id, seq, buckets: int):
+    return F.pmod(F.xxhash64(F.coalesce(order_id, -seq)), F.lit(buckets))
+
+
 def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming verdicts of ``commands`` over the starting ``state``."""
+    """Streaming verdicts of ``commands`` over the starting ``state``.
+
+    The stored state is loaded into the state store once, when the query
+    first starts; later micro-batches never read the order tables again.
+    ``buckets`` must stay the same when a query resumes from its checkpoint.
+    """
     spark = commands.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    start = state.select("order_id", *[F.col(c).alias(f"_s_{c}") for c in _START_COLUMNS],
-                         F.lit(True).alias("_s_known"))
-    bucket = F.pmod(F.xxhash64(F.coalesce(F.col("order_id"), -F.col("seq"))), F.lit(buckets))
-    joined = (commands.join(start, "order_id", "left").withColumn("_bucket", bucket)
-              .select(*_INPUT_COLUMNS))
-    return (joined.groupBy("_bucket")
+    initial = (state.withColumn("_bucket", _bucket_of(F.col("order_id"), F.lit(0), buckets))
+               .select(*_INITIAL_COLUMNS).groupBy("_bucket"))
+    keyed = (commands.withColumn("_bucket", _bucket_of(F.col("order_id"), F.col("seq"), buckets))
+             .select(*_INPUT_COLUMNS))
+    return (keyed.groupBy("_bucket")
             .transformWithStateInPandas(statefulProcessor=OrderLifecycleProcessor(),
-                                        outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None"))
+                                        outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None",
+                                        initialState=initial))
 
 
 def run_lifecycle_stream(spark: SparkSession, store_dir: str, work_dir: str, escrow: bool = True,

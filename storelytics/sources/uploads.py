@@ -33,3 +33,24 @@ def read_catalog_files(spark: SparkSession, path: str, batch_id_from_name: bool
             .select(name.alias("batch_id"),
                     (F.col("_offset") + F.col("_mono") - F.col("_first")).alias("line_no"),
                     value.alias("value")))
+
+
+def read_order_request_log(spark: SparkSession, path: str) -> DataFrame:
+    """(seq, ts, customer, body) from JSON-lines request logs.
+
+    Each line is ``{"seq": ..., "ts": ..., "customer": ..., "body": {...}}``.
+    Lines are parsed as variants rather than with an inferred schema, so the
+    body keeps absent keys apart from null values, its own key order aside;
+    ``body`` is returned as JSON text.  A line that is not valid JSON keeps
+    its raw text as the body, which order validation then rejects.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    v = F.try_parse_json("value")
+    parsed = raw.select(F.col("value"), v.alias("v"))
+    body = F.try_variant_get("v", "$.body", "variant")
+    return parsed.select(
+        F.try_variant_get("v", "$.seq", "bigint").alias("seq"),
+        F.try_variant_get("v", "$.ts", "timestamp").alias("ts"),
+        F.try_variant_get("v", "$.customer", "string").alias("customer"),
+        F.when(F.schema_of_variant(body) == "STRING", F.try_variant_get(body, "$", "string"))
+        .otherwise(F.to_json(body)).alias("body"))

@@ -8,7 +8,7 @@ from storelytics.plans import catalog
 from storelytics.sources import sinks
 from storelytics.sources.snapshots import is_committed, write_committed_snapshot
 from storelytics.sources.tables import read_table
-from storelytics.sources.uploads import read_catalog_files
+from storelytics.sources.uploads import read_catalog_files, read_order_request_log
 
 
 def test_catalog_files_round_trip(spark, scratch_dir):
@@ -63,3 +63,28 @@ def test_append_and_json_sink(spark, scratch_dir):
     assert sorted(r.id for r in spark.read.parquet(target).collect()) == list(range(8))
     sinks.json_report_sink(spark.range(3), os.path.join(scratch_dir, "j"))
     assert spark.read.json(os.path.join(scratch_dir, "j")).count() == 3
+
+
+def test_order_request_log_keeps_absent_and_null_apart(spark, scratch_dir):
+    import json
+
+    from storelytics.plans import orders
+    from storelytics import schemas
+    # Made-up request log lines; the second body holds a null id, the third none.
+    path = os.path.join(scratch_dir, "requests.jsonl")
+    lines = [
+        {"seq": 1, "ts": "2025-12-01T00:00:00Z", "customer": "a@shop.zq",
+         "body": {"requests": [{"id": 1, "quantity": 2}], "address": "0x" + "ab" * 20}},
+        {"seq": 2, "ts": "2025-12-01T00:00:01Z", "customer": "a@shop.zq",
+         "body": {"requests": [{"id": None, "quantity": 2}]}},
+        {"seq": 3, "ts": "2025-12-01T00:00:02Z", "customer": "a@shop.zq", "body": {"requests": [{"quantity": 2}]}},
+        {"seq": 4, "ts": "2025-12-01T00:00:03Z", "customer": "a@shop.zq", "body": "{not json"},
+    ]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(json.dumps(x) for x in lines) + "\n")
+    log = read_order_request_log(spark, path)
+    assert log.count() == 4
+    product = spark.createDataFrame([(1, "Milk", 1.5)], schemas.PRODUCT)
+    got = {r.seq: r.error for r in orders.validate_order_items(log, product).collect()}
+    assert got == {1: None, 2: "Invalid product id for request number 0.",
+                   3: "Product id is missing for request number 0.", 4: "Field requests is missing."}

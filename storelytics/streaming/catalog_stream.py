@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelytics.plans.catalog import import_catalog
 from storelytics.sources.tables import read_table
-from storelytics.streaming.batch_sinks import read_batch_outputs, write_batch_output
+from storelytics.streaming.batch_sinks import commit_batch, new_attempt, read_batch_outputs, write_batch_output
 from storelytics.streaming.sources import read_log_stream
 
 VERDICTS = "batch_id string, accepted boolean, error string, products int"
@@ -26,15 +26,17 @@ def run_catalog_stream(spark: SparkSession, store_dir: str, work_dir: str, lines
     category = read_table(spark, store_dir, "category")
 
     def import_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
         added_products = read_batch_outputs(spark, work_dir, "product", PRODUCTS, before_batch=batch_id)
         added_categories = read_batch_outputs(spark, work_dir, "category", CATEGORIES, before_batch=batch_id)
         current_products = product.unionByName(added_products.drop("batch_id"))
         current_categories = category.unionByName(added_categories.drop("batch_id"))
         result = import_catalog(batch, current_products, current_categories)
-        write_batch_output(result.verdicts.withColumnRenamed("batch_id", "upload_id"), work_dir, "verdicts", batch_id)
-        write_batch_output(result.products.select("id", "name", "price"), work_dir, "product", batch_id)
-        write_batch_output(result.categories, work_dir, "category", batch_id)
-        write_batch_output(result.links, work_dir, "product_category", batch_id)
+        write_batch_output(result.verdicts.withColumnRenamed("batch_id", "upload_id"), work_dir, "verdicts", batch_id, attempt)
+        write_batch_output(result.products.select("id", "name", "price"), work_dir, "product", batch_id, attempt)
+        write_batch_output(result.categories, work_dir, "category", batch_id, attempt)
+        write_batch_output(result.links, work_dir, "product_category", batch_id, attempt)
+        commit_batch(spark, work_dir, batch_id, attempt)
 
     lines = read_log_stream(spark, lines_dir or store_dir, "catalog_lines", max_files_per_trigger)
     query = (lines.writeStream.foreachBatch(import_batch)

@@ -35,7 +35,7 @@ from storelytics.plans.accounts import (CREDENTIALS_INVALID, EMAIL_EXISTS, EMAIL
 from storelytics.functions.validation import first_error as first_rule
 from storelytics.session import ship_package
 from storelytics.sources.tables import read_table
-from storelytics.streaming.batch_sinks import read_batch_outputs, write_batch_output
+from storelytics.streaming.batch_sinks import commit_batch, new_attempt, read_batch_outputs, write_batch_output
 from storelytics.streaming.sources import read_log_stream
 
 OUTPUT_SCHEMA = ("seq long, route string, error string, change string, email string, credential string, "
@@ -173,8 +173,9 @@ def run_identity_stream(spark: SparkSession, store_dir: str, work_dir: str, requ
     stored_max = max_key(account)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
         batch = batch.checkpoint()
-        write_batch_output(batch.select("seq", "route", "error"), work_dir, "verdicts", batch_id)
+        write_batch_output(batch.select("seq", "route", "error"), work_dir, "verdicts", batch_id, attempt)
         earlier = read_batch_outputs(spark, work_dir, "account_changes", ACCOUNT_CHANGES, before_batch=batch_id)
         last = earlier.agg(F.max("id")).first()[0]
         start = max(stored_max, int(last) if last is not None else 0)
@@ -184,7 +185,8 @@ def run_identity_stream(spark: SparkSession, store_dir: str, work_dir: str, requ
                    .unionByName(batch.where(F.col("change") == "remove").select(
                        "seq", "change", F.lower("email").alias("key"), F.lit(None).cast("bigint").alias("id"),
                        "email", "credential", "forename", "surname", "role")))
-        write_batch_output(changes, work_dir, "account_changes", batch_id)
+        write_batch_output(changes, work_dir, "account_changes", batch_id, attempt)
+        commit_batch(spark, work_dir, batch_id, attempt)
 
     requests = read_log_stream(spark, requests_dir or store_dir, "identity_requests", max_files_per_trigger)
     query = (identity_verdict_stream(requests, account).writeStream.foreachBatch(write_batch)

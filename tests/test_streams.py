@@ -127,3 +127,17 @@ def test_registered_stream_jobs_run(spark):
         lifecycle_jobs.run_replay(spark, store).verdicts.count()
     assert streams.live_product_statistics(spark, store).count() == \
         report_jobs.product_statistics_report(spark, store).count()
+
+
+def test_uncommitted_attempts_are_ignored(spark, scratch_dir):
+    from storelytics.streaming.batch_sinks import commit_batch, read_batch_outputs, write_batch_output
+    work = os.path.join(scratch_dir, "work")
+    # An attempt that died before its commit marker, then the retry that committed.
+    write_batch_output(spark.createDataFrame([(1,), (2,)], "x long"), work, "t", 0, "a-died")
+    write_batch_output(spark.createDataFrame([(1,)], "x long"), work, "t", 0, "b-retry")
+    commit_batch(spark, work, 0, "b-retry")
+    write_batch_output(spark.createDataFrame([(5,)], "x long"), work, "t", 1, "c")
+    commit_batch(spark, work, 1, "c")
+    got = sorted((r.batch_id, r.x) for r in read_batch_outputs(spark, work, "t", "x long").collect())
+    assert got == [(0, 1), (1, 5)]
+    assert [r.x for r in read_batch_outputs(spark, work, "t", "x long", before_batch=1).collect()] == [1]

@@ -198,3 +198,19 @@ def run_identity_stream(spark: SparkSession, store_dir: str, work_dir: str, requ
 
 def identity_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_batch_outputs(spark, work_dir, "verdicts", "seq long, route string, error string").drop("batch_id")
+
+
+def accounts_after_stream(spark: SparkSession, account: DataFrame, work_dir: str) -> DataFrame:
+    """The account table after the streamed requests: stored accounts plus additions, minus removals.
+
+    Per email the latest change wins, so an account deleted and registered
+    again appears once, with its new id.
+    """
+    changes = read_batch_outputs(spark, work_dir, "account_changes", ACCOUNT_CHANGES).drop("batch_id")
+    latest = changes.groupBy("key").agg(F.max_by(F.struct(*[c for c in changes.columns if c != "key"]), "seq")
+                                        .alias("_c"))
+    kept = account.join(latest, F.lower("email") == F.col("key"), "left_anti")
+    added = latest.where(F.col("_c.change") == "add").select(
+        F.col("_c.id").alias("id"), *[F.col(f"_c.{c}").alias(c) for c in ("email", "credential", "forename",
+                                                                            "surname", "role")])
+    return kept.unionByName(added)

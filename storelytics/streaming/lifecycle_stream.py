@@ -279,3 +279,21 @@ def live_product_statistics(product: DataFrame, lines: DataFrame, orders: DataFr
     return (base.join(deltas, "name", "left")
             .select("name", (F.col("sold") + F.coalesce("_d", F.lit(0))).cast("bigint").alias("sold"),
                     (F.col("waiting") - F.coalesce("_d", F.lit(0))).cast("bigint").alias("waiting")))
+
+
+def final_tables(orders: DataFrame, escrow: DataFrame | None, verdicts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The store_order and escrow tables after the streamed commands."""
+    latest = (verdicts.where(F.col("error").isNull() & F.col("order_id").isNotNull())
+              .groupBy("order_id")
+              .agg(F.max_by(F.struct("status", "courier", "escrow_state", "courier_wallet"), "seq").alias("_l")))
+    new_orders = (orders.join(latest.withColumnRenamed("order_id", "id"), "id", "left")
+                  .select("id", F.coalesce("_l.status", "status").alias("status"), "created_at", "price",
+                          "customer", F.coalesce("_l.courier", "courier").alias("courier")))
+    new_escrow = None
+    if escrow is not None:
+        new_escrow = (escrow.join(latest, "order_id", "left")
+                      .select("order_id", "customer_wallet", "owner_wallet",
+                              F.when(F.col("_l").isNotNull(), F.col("_l.courier_wallet"))
+                              .otherwise(F.col("courier_wallet")).alias("courier_wallet"),
+                              "value", F.coalesce("_l.escrow_state", "state").alias("state")))
+    return new_orders, new_escrow

@@ -141,3 +141,33 @@ def test_uncommitted_attempts_are_ignored(spark, scratch_dir):
     got = sorted((r.batch_id, r.x) for r in read_batch_outputs(spark, work, "t", "x long").collect())
     assert got == [(0, 1), (1, 5)]
     assert [r.x for r in read_batch_outputs(spark, work, "t", "x long", before_batch=1).collect()] == [1]
+
+
+def test_stream_tables(spark, scratch_dir):
+    from storelytics.jobs import streams
+    store = sf_dir("sf0.001")
+    out = os.path.join(scratch_dir, "life")
+    streams.lifecycle_stream_final_state(spark, store, out_dir=out)
+    batch = lifecycle_jobs.run_replay(spark, store)
+    got = spark.read.parquet(os.path.join(out, "store_order.parquet"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.orders.collect()))
+    got = spark.read.parquet(os.path.join(out, "escrow.parquet"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.escrow.collect()))
+
+    acc_out = os.path.join(scratch_dir, "acc")
+    streams.identity_request_stream(spark, store, out_dir=acc_out)
+    accounts = spark.read.parquet(os.path.join(acc_out, "account.parquet")).collect()
+    emails = [r.email.lower() for r in accounts]
+    assert len(emails) == len(set(emails))
+    con = duck(store)
+    acc = con.execute("SELECT email, credential, forename, surname, role FROM account").fetchall()
+    reqs = con.execute("SELECT seq, route, forename, surname, email, password_length, credential "
+                       "FROM identity_requests").fetchall()
+    expected = ref.identity_requests(acc, reqs, sequential=True)
+    live = {r[0].lower() for r in acc}
+    for seq, route, fn, sn, em, pl, cr in sorted(reqs):
+        if expected[seq] is None and route.startswith("register"):
+            live.add(em.lower())
+        elif expected[seq] is None and route == "delete":
+            live.discard(em.lower())
+    assert set(emails) == live

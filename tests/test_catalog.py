@@ -2,7 +2,7 @@
 
 import pytest
 
-import reference_rules as ref
+import sequential_rules as ref
 from conftest import sf_dir
 from helpers import duck, fold
 from storelytics import schemas

@@ -11,7 +11,7 @@ import random
 
 import pytest
 
-import reference_rules as ref
+import sequential_rules as ref
 from storelytics import schemas
 from storelytics.plans import catalog, lifecycle
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from helpers import duck
-import reference_rules as ref
+import sequential_rules as ref
 from storelytics.jobs import catalog as catalog_jobs
 from storelytics.jobs import lifecycle as lifecycle_jobs
 from storelytics.jobs import orders as order_jobs

@@ -61,3 +61,24 @@ def parse_csv_record(value: Column) -> Column:
     ok = value.rlike(CSV_THREE_FIELDS)
     fields = [csv_field(F.regexp_extract(value, CSV_THREE_FIELDS, i)) for i in (1, 2, 3)]
     return F.when(ok, F.struct(fields[0].alias("f0"), fields[1].alias("f1"), fields[2].alias("f2")))
+
+
+def utc_iso_text(ts) -> Column:
+    """``yyyy-MM-ddTHH:mm:ssZ`` of a timestamp in UTC, whatever the session's time zone.
+
+    Built from epoch seconds, so no local wall-clock time (and no daylight
+    saving gap or overlap) is involved.
+    """
+    secs = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    of_day = F.pmod(secs, F.lit(86400))
+    days = ((secs - of_day) / F.lit(86400)).cast("int")
+    hours = ((of_day - F.pmod(of_day, F.lit(3600))) / F.lit(3600)).cast("int")
+    of_hour = F.pmod(of_day, F.lit(3600))
+    minutes = ((of_hour - F.pmod(of_hour, F.lit(60))) / F.lit(60)).cast("int")
+    seconds = F.pmod(of_hour, F.lit(60)).cast("int")
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd"), F.lit("T"), two(hours), F.lit(":"),
+                    two(minutes), F.lit(":"), two(seconds), F.lit("Z"))

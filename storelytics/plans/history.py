@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.functions.text import store_key
+from storelytics.functions.text import store_key, utc_iso_text
 from storelytics.plans.search import product_category_lists
 
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 PRODUCTS_TYPE = "array<struct<categories:array<string>,name:string,price:double,quantity:int>>"
 
 
@@ -62,7 +61,7 @@ def order_history(orders: DataFrame, lines: DataFrame, product: DataFrame, links
     return (orders.join(items, orders["id"] == items["order_id"], "left")
             .select(orders["id"].alias("order_id"), "customer", products.alias("products"),
                     orders["price"], "status",
-                    F.date_format("created_at", ISO_UTC).alias("timestamp")))
+                    utc_iso_text("created_at").alias("timestamp")))
 
 
 DELIVERY_QUEUE_SQL = "SELECT id, customer AS email FROM store_order WHERE status = 'CREATED'"

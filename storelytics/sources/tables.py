@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelytics import schemas
 
@@ -19,9 +20,19 @@ def table_path(store_dir: str, name: str) -> str:
     return f"{store_dir.rstrip('/')}/{name}.parquet"
 
 
+def _as_type(df: DataFrame, name: str, data_type) -> F.Column:
+    col = F.col(name)
+    if isinstance(data_type, T.TimestampType) and isinstance(df.schema[name].dataType, T.TimestampNTZType):
+        # Stored times are UTC wall clock without a zone: read them as UTC
+        # whatever the session's time zone.
+        return F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
+                                F.date_part(F.lit("SECOND"), col), F.lit("UTC"))
+    return col.cast(data_type)
+
+
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select the schema's columns in order, cast to their declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([_as_type(df, f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:

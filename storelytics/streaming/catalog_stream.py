@@ -1,52 +1,117 @@
 """Catalog uploads validated and loaded as their lines arrive.
 
-Each micro-batch's files are judged with the batch import against the
-catalog as left by earlier micro-batches (stored rows plus rows added so
-far), so files arriving in ``batch_id`` order get the batch job's verdicts.
-An upload's lines are expected to arrive together, as one source file.
+Uploads arrive in ``batch_id`` order, and an upload's lines may be spread
+over several micro-batches.  Arriving lines are staged; an upload is judged
+once it is complete, that is once lines of a later upload have arrived, or
+when the input is declared finished (``flush``).  Complete uploads are
+judged with the batch import against the catalog as left by the uploads
+judged before them (stored rows plus rows added so far), so every upload
+gets the batch job's verdict.  Outputs go to per-attempt folders with
+commit markers, so retried micro-batches neither duplicate nor delete rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelytics.plans.catalog import import_catalog
 from storelytics.sources.tables import read_table
-from storelytics.streaming.batch_sinks import commit_batch, new_attempt, read_batch_outputs, write_batch_output
-from storelytics.streaming.sources import read_log_stream
+from storelytics.streaming.batch_sinks import (commit_batch, committed_attempts, new_attempt, read_batch_outputs,
+                                               write_batch_output)
+from storelytics.streaming.sources import _is_dir, read_log_stream
 
-VERDICTS = "batch_id string, accepted boolean, error string, products int"
+VERDICTS = "upload_id string, accepted boolean, error string, products int"
 PRODUCTS = "id long, name string, price double"
 CATEGORIES = "id long, name string"
+LINES = "batch_id string, line_no long, value string"
+
+
+def _staged_lines(spark: SparkSession, work_dir: str, after_upload: str | None,
+                  before_batch: int | None) -> DataFrame:
+    """Committed staged lines of uploads after ``after_upload`` (pruned by partition)."""
+    path = f"{work_dir.rstrip('/')}/staged"
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], LINES)
+    df = spark.read.schema("line_no long, value string, batch_id long, attempt string, upload_id string") \
+        .parquet(path)
+    if after_upload is not None:
+        df = df.where(F.col("upload_id") > F.lit(after_upload))
+    chosen = committed_attempts(spark, work_dir)
+    if before_batch is not None:
+        df = df.where(F.col("batch_id") < before_batch)
+        chosen = chosen.where(F.col("batch_id") < before_batch)
+    return (df.join(chosen, ["batch_id", "attempt"], "left_semi")
+            .select(F.col("upload_id").alias("batch_id"), "line_no", "value"))
+
+
+def _judge(spark: SparkSession, store_dir: str, work_dir: str, new_lines: DataFrame, batch_id: int,
+           flush: bool) -> bool:
+    """Stage ``new_lines`` and judge every complete upload not judged yet.
+
+    Uploads after the last judged one are pending; all but the latest of
+    them are complete (with ``flush``, all of them).  Returns whether
+    anything was written.
+    """
+    before = None if flush else batch_id
+    judged = read_batch_outputs(spark, work_dir, "verdicts", VERDICTS, before_batch=before)
+    last_judged = judged.agg(F.max("upload_id")).first()[0]
+    fresh = new_lines.select("batch_id", "line_no", "value")
+    if last_judged is not None:
+        # Lines of an upload already judged arrive out of order; they cannot change its verdict.
+        fresh = fresh.where(F.col("batch_id") > F.lit(last_judged))
+    pending = _staged_lines(spark, work_dir, last_judged, before).unionByName(fresh)
+    if flush:
+        ready = pending
+    else:
+        latest = pending.agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            return False
+        ready = pending.where(F.col("batch_id") < F.lit(latest))
+    if flush and ready.isEmpty():
+        return False
+    attempt = new_attempt()
+    product = read_table(spark, store_dir, "product").unionByName(
+        read_batch_outputs(spark, work_dir, "product", PRODUCTS, before_batch=before).drop("batch_id"))
+    category = read_table(spark, store_dir, "category").unionByName(
+        read_batch_outputs(spark, work_dir, "category", CATEGORIES, before_batch=before).drop("batch_id"))
+    result = import_catalog(ready, product, category)
+    base = f"{work_dir.rstrip('/')}/staged/batch_id={batch_id}/attempt={attempt}"
+    fresh.withColumnRenamed("batch_id", "upload_id").write.partitionBy("upload_id").mode("errorifexists").parquet(base)
+    write_batch_output(result.verdicts.withColumnRenamed("batch_id", "upload_id"), work_dir, "verdicts",
+                       batch_id, attempt)
+    write_batch_output(result.products.select("id", "name", "price"), work_dir, "product", batch_id, attempt)
+    write_batch_output(result.categories, work_dir, "category", batch_id, attempt)
+    write_batch_output(result.links, work_dir, "product_category", batch_id, attempt)
+    commit_batch(spark, work_dir, batch_id, attempt)
+    return True
 
 
 def run_catalog_stream(spark: SparkSession, store_dir: str, work_dir: str, lines_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> str:
-    product = read_table(spark, store_dir, "product")
-    category = read_table(spark, store_dir, "category")
+                       max_files_per_trigger: int | None = None, flush: bool = True) -> str:
+    """Run (or resume) until the upload log is drained; returns ``work_dir``.
 
+    With ``flush`` (the default) the input counts as finished once drained,
+    so the last upload is judged too; a later run must then bring only new
+    uploads.
+    """
     def import_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
-        added_products = read_batch_outputs(spark, work_dir, "product", PRODUCTS, before_batch=batch_id)
-        added_categories = read_batch_outputs(spark, work_dir, "category", CATEGORIES, before_batch=batch_id)
-        current_products = product.unionByName(added_products.drop("batch_id"))
-        current_categories = category.unionByName(added_categories.drop("batch_id"))
-        result = import_catalog(batch, current_products, current_categories)
-        write_batch_output(result.verdicts.withColumnRenamed("batch_id", "upload_id"), work_dir, "verdicts", batch_id, attempt)
-        write_batch_output(result.products.select("id", "name", "price"), work_dir, "product", batch_id, attempt)
-        write_batch_output(result.categories, work_dir, "category", batch_id, attempt)
-        write_batch_output(result.links, work_dir, "product_category", batch_id, attempt)
-        commit_batch(spark, work_dir, batch_id, attempt)
+        _judge(spark, store_dir, work_dir, batch, batch_id, flush=False)
 
     lines = read_log_stream(spark, lines_dir or store_dir, "catalog_lines", max_files_per_trigger)
     query = (lines.writeStream.foreachBatch(import_batch)
              .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if flush:
+        # A flush reads every committed output and is keyed below every
+        # micro-batch id, so later micro-batches see it as earlier.
+        lowest = committed_attempts(spark, work_dir).agg(F.min("batch_id")).first()[0]
+        flush_id = min(int(lowest), 0) - 1 if lowest is not None else -1
+        _judge(spark, store_dir, work_dir, spark.createDataFrame([], LINES), flush_id, flush=True)
     return work_dir
 
 
 def catalog_stream_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:
-    df = read_batch_outputs(spark, work_dir, "verdicts",
-                            "upload_id string, accepted boolean, error string, products int")
+    df = read_batch_outputs(spark, work_dir, "verdicts", VERDICTS)
     return df.drop("batch_id").withColumnRenamed("upload_id", "batch_id")

@@ -171,3 +171,24 @@ def test_stream_tables(spark, scratch_dir):
         elif expected[seq] is None and route == "delete":
             live.discard(em.lower())
     assert set(emails) == live
+
+
+def test_catalog_stream_with_uploads_split_across_micro_batches(spark, scratch_dir):
+    store = sf_dir(STORE)
+    lines = read_table(spark, store, "catalog_lines")
+    # Nine chunks of consecutive lines: uploads straddle chunk boundaries.
+    ranked = lines.withColumn("_part", F.ntile(9).over(Window.orderBy("batch_id", "line_no")))
+    parts = []
+    for i in range(1, 10):
+        path = os.path.join(scratch_dir, "chunks", f"c{i:03d}")
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
+        parts.append(path)
+    logs = os.path.join(scratch_dir, "logs", "catalog_lines.parquet")
+    work = os.path.join(scratch_dir, "work")
+    stage(parts, logs, 4)
+    catalog_stream.run_catalog_stream(spark, store, work, lines_dir=os.path.dirname(logs),
+                                      max_files_per_trigger=1, flush=False)
+    stage(parts, logs, 9)
+    catalog_stream.run_catalog_stream(spark, store, work, lines_dir=os.path.dirname(logs), max_files_per_trigger=2)
+    got = sorted(map(tuple, catalog_stream.catalog_stream_verdicts(spark, work).collect()))
+    assert got == sorted(map(tuple, catalog_jobs.catalog_import(spark, store).collect()))

@@ -14,11 +14,11 @@ EMAIL_PATTERN = r"\A[a-z\x2E-\x5F]+@[a-zA-Z0-9]+\.[a-z]{2,3}\n?\z"
 WALLET_PATTERN = r"\A(0x)?[0-9a-fA-F]{40}\z"
 
 # A price: optionally signed decimal with at most one point and at least
-# one digit, an optional exponent, surrounded by optional white space.
-PRICE_PATTERN = r"\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+# one digit, an optional exponent, surrounded by optional (Unicode) white space.
+PRICE_PATTERN = r"(?U)\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 
-# An integer written as text: optional sign and digits, white space around.
-INTEGER_TEXT_PATTERN = r"\A\s*([+-]?[0-9]+)\s*\z"
+# An integer written as text: optional sign and digits, (Unicode) white space around.
+INTEGER_TEXT_PATTERN = r"(?U)\A\s*([+-]?[0-9]+)\s*\z"
 
 
 def is_blank(c: Column) -> Column:

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.streaming.sources import _is_dir
+from storelytics.streaming.sources import path_is_dir
 
 COMMITS = "_commits"
 
@@ -38,7 +38,7 @@ def commit_batch(spark: SparkSession, work_dir: str, batch_id: int, attempt: str
 def committed_attempts(spark: SparkSession, work_dir: str) -> DataFrame:
     """One committed attempt per micro-batch: (batch_id, attempt)."""
     path = f"{work_dir.rstrip('/')}/{COMMITS}"
-    if not _is_dir(spark, path):
+    if not path_is_dir(spark, path):
         return spark.createDataFrame([], "batch_id long, attempt string")
     marks = (spark.read.option("recursiveFileLookup", "true")
              .schema("committed_batch long, committed_attempt string").parquet(path))
@@ -50,7 +50,7 @@ def read_batch_outputs(spark: SparkSession, work_dir: str, table: str, schema: s
                        before_batch: int | None = None) -> DataFrame:
     """Rows of ``table`` from committed attempts (optionally only earlier batches)."""
     path = f"{work_dir.rstrip('/')}/{table}"
-    if not _is_dir(spark, path):
+    if not path_is_dir(spark, path):
         return spark.createDataFrame([], schema + ", batch_id long")
     df = spark.read.schema(schema + ", batch_id long, attempt string").parquet(path)
     chosen = committed_attempts(spark, work_dir)

@@ -19,7 +19,7 @@ from storelytics.plans.catalog import import_catalog
 from storelytics.sources.tables import read_table
 from storelytics.streaming.batch_sinks import (commit_batch, committed_attempts, new_attempt, read_batch_outputs,
                                                write_batch_output)
-from storelytics.streaming.sources import _is_dir, read_log_stream
+from storelytics.streaming.sources import path_is_dir, read_log_stream
 
 VERDICTS = "upload_id string, accepted boolean, error string, products int"
 PRODUCTS = "id long, name string, price double"
@@ -31,7 +31,7 @@ def _staged_lines(spark: SparkSession, work_dir: str, after_upload: str | None,
                   before_batch: int | None) -> DataFrame:
     """Committed staged lines of uploads after ``after_upload`` (pruned by partition)."""
     path = f"{work_dir.rstrip('/')}/staged"
-    if not _is_dir(spark, path):
+    if not path_is_dir(spark, path):
         return spark.createDataFrame([], LINES)
     df = spark.read.schema("line_no long, value string, batch_id long, attempt string, upload_id string") \
         .parquet(path)

@@ -8,7 +8,7 @@ from storelytics import schemas
 from storelytics.sources.tables import conform, table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def path_is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +28,7 @@ def read_log_stream(spark: SparkSession, store_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(store_dir, name)
-    if _is_dir(spark, path):
+    if path_is_dir(spark, path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(store_dir)

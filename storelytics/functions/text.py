@@ -35,16 +35,19 @@ def term_matches(col, term: str | None) -> Column:
     return F.contains(store_key(c), F.lit(term))
 
 
-# One CSV field: a quoted field (a doubled quote writes one quote; text after
-# the closing quote is kept, as Python's csv module does), or an unquoted field
-# that does not start with a quote and runs to the next comma.
-_CSV_FIELD = r'("(?:[^"]|"")*"[^,]*|(?:[^",][^,]*)?)'
+# One CSV field, read the way Python's csv module reads a line.  A field
+# starting with a quote is quoted: inside it a doubled quote is one quote and
+# commas are data; an unclosed quote runs to the end of the line; text after
+# the closing quote is kept.  Any other field runs to the next comma, quotes
+# included.  Possessive quantifiers keep the split unique: no backtracking
+# into a different reading of the quotes.
+_CSV_FIELD = r'("(?:[^"]|"")*+(?:"[^,]*+)?|(?:[^",][^,]*+)?)'
 CSV_THREE_FIELDS = r"\A" + _CSV_FIELD + "," + _CSV_FIELD + "," + _CSV_FIELD + r"\z"
 
 
 def csv_field(raw: Column) -> Column:
     """Value of one raw CSV field: unquote a quoted field, else keep it verbatim."""
-    quoted = r'\A"((?:[^"]|"")*)"(.*)\z'
+    quoted = r'\A"((?:[^"]|"")*+)(?:"(.*))?\z'
     return F.when(
         raw.startswith('"'),
         F.concat(F.replace(F.regexp_extract(raw, quoted, 1), F.lit('""'), F.lit('"')),

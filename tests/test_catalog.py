@@ -102,3 +102,18 @@ def test_conflict_chain_between_files(spark):
     assert got == {"a": True, "b": False, "c": True, "d": False}
     cats = result.categories.collect()
     assert [(c.id, c.name) for c in cats] == [(1, "K")]
+
+
+def test_csv_parse_matches_python_csv_on_random_lines(spark):
+    import csv
+    import random
+    rng = random.Random(11)
+    pieces = ["a", "b", ",", '"', " ", "|", "é", '""']
+    values = sorted({"".join(rng.choice(pieces) for _ in range(rng.randint(0, 10))) for _ in range(2500)})
+    df = spark.createDataFrame([("b", i, v) for i, v in enumerate(values)], schemas.CATALOG_LINES)
+    got = {r.line_no: None if r.malformed else (list(r.categories), r.name, r.price_raw)
+           for r in catalog.parse_catalog_lines(df).collect()}
+    for i, v in enumerate(values):
+        rows = list(csv.reader([v])) if v else []
+        expected = (rows[0][0].split("|"), rows[0][1], rows[0][2]) if len(rows) == 1 and len(rows[0]) == 3 else None
+        assert got[i] == expected, v

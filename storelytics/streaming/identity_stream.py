@@ -3,9 +3,9 @@
 Requests are hashed by the account they address into a fixed number of
 buckets; a stateful processor handles a bucket per call, applies each
 account's requests in ``seq`` order and keeps the current account (or its
-absence) per email in a map state entry between micro-batches: an accepted sign-up creates the
-account, so a later sign-in with it succeeds and a later sign-up of the
-email fails; an accepted deletion removes it again.
+absence) per email in a map state entry between micro-batches: an accepted
+sign-up creates the account, so a later sign-in with it succeeds and a later
+sign-up of the email fails; an accepted deletion removes it again.
 
 The state key is the lower-cased email of the stored account the request
 matches (ignoring case and accents), else the request's own email lower-cased.
@@ -17,9 +17,8 @@ state and are judged alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,11 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storelytics.functions.text import store_key
+from storelytics.functions.validation import first_error as first_rule
 from storelytics.operators.ids import assign_increasing_ids, max_key
 from storelytics.plans.accounts import (CREDENTIALS_INVALID, EMAIL_EXISTS, EMAIL_INVALID, REGISTER_ROUTES,
                                         UNKNOWN_USER, email_invalid, registration_static_error,
                                         required_field_error)
-from storelytics.functions.validation import first_error as first_rule
 from storelytics.session import ship_package
 from storelytics.sources.tables import read_table
 from storelytics.streaming.batch_sinks import commit_batch, new_attempt, read_batch_outputs, write_batch_output

@@ -6,10 +6,11 @@ state (status, courier, escrow state, courier wallet and the last applied
 ``seq``) in a map state entry keyed by order id, so a micro-batch costs one
 Python call per bucket, not per order, while state stays per order in the
 RocksDB state store.  The stored orders and escrow contracts are loaded as
-the initial state when the query first starts.  Commands apply in ``seq`` order per order; a command
-whose ``seq`` was already applied is skipped, so a repeated delivery of the
-log, in the same or a later micro-batch, is not applied twice.  A command
-without an order id is keyed by its negated ``seq`` and judged once.
+the initial state when the query first starts.  Commands apply in ``seq``
+order per order; a command whose ``seq`` was already applied is skipped, so
+a repeated delivery of the log, in the same or a later micro-batch, is not
+applied twice.  A command without an order id is keyed by its negated
+``seq`` and judged once.
 
 Verdicts stream into a Parquet folder (exactly-once through the sink's
 commit log); every accepted command also records the order's new state, so

@@ -282,7 +282,8 @@ def live_product_statistics(product: DataFrame, lines: DataFrame, orders: DataFr
                     (F.col("waiting") - F.coalesce("_d", F.lit(0))).cast("bigint").alias("waiting")))
 
 
-def final_tables(orders: DataFrame, escrow: DataFrame | None, verdicts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def final_tables(orders: DataFrame, escrow: DataFrame | None,
+                 verdicts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The store_order and escrow tables after the streamed commands."""
     latest = (verdicts.where(F.col("error").isNull() & F.col("order_id").isNotNull())
               .groupBy("order_id")

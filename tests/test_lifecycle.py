@@ -13,7 +13,8 @@ def _inputs(store):
     orders = {r[0]: dict(status=r[1], customer=r[2], courier=r[3])
               for r in con.execute("SELECT id, status, customer, courier FROM store_order").fetchall()}
     escrow = {r[0]: dict(state=r[1], cw=r[2], courier_wallet=r[3], value=r[4])
-              for r in con.execute("SELECT order_id, state, customer_wallet, courier_wallet, value FROM escrow").fetchall()}
+              for r in con.execute("SELECT order_id, state, customer_wallet, courier_wallet, value "
+                                   "FROM escrow").fetchall()}
     cmds = con.execute("SELECT DISTINCT ON (seq) seq, action, order_id, actor, roles, wallet, wallet_error, amount "
                        "FROM order_commands ORDER BY seq").fetchall()
     return orders, escrow, cmds

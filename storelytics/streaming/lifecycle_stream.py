@@ -5,8 +5,9 @@ stateful processor handles a whole bucket per call and keeps each order's
 state (status, courier, escrow state, courier wallet and the last applied
 ``seq``) in a map state entry keyed by order id, so a micro-batch costs one
 Python call per bucket, not per order, while state stays per order in the
-RocksDB state store.  The stored orders and escrow contracts are loaded as
-the initial state when the query first starts.  Commands apply in ``seq``
+RocksDB state store.  An order's stored state (orders and escrow
+contracts) reaches the stream either by a join in each micro-batch or as
+initial state loaded once at start-up.  Commands apply in ``seq``
 order per order; a command whose ``seq`` was already applied is skipped, so
 a repeated delivery of the log, in the same or a later micro-batch, is not
 applied twice.  A command without an order id is keyed by its negated
@@ -131,11 +132,21 @@ DEFAULT_BUCKETS = 256
 # Columns handed to the processor, in this order.
 _START_COLUMNS = ["status", "customer", "courier", "escrow_state", "customer_wallet", "courier_wallet", "value"]
 _INPUT_COLUMNS = ["order_id", "seq"] + list(_CMD_FIELDS) + ["_bucket"]
+_JOINED_COLUMNS = (["order_id", "seq"] + list(_CMD_FIELDS) + [f"_s_{c}" for c in _START_COLUMNS]
+                   + ["_s_known", "_bucket"])
 _INITIAL_COLUMNS = ["order_id"] + _START_COLUMNS + ["_bucket"]
 
 
 class OrderLifecycleProcessor(StatefulProcessor):
-    """Applies one bucket's commands order by order, with per-order map state."""
+    """Applies one bucket's commands order by order, with per-order map state.
+
+    With ``joined_start`` each command row carries its order's stored state
+    (``_s_*`` columns, joined in every micro-batch), used the first time the
+    order is seen; otherwise the stored state arrives once as initial state.
+    """
+
+    def __init__(self, joined_start: bool) -> None:
+        self.joined_start = joined_start
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.orders = handle.getMapState("orders", "key long", STATE_SCHEMA)
@@ -153,37 +164,51 @@ class OrderLifecycleProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frames = list(rows)
         df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        df.columns = _INPUT_COLUMNS
+        df.columns = _JOINED_COLUMNS if self.joined_start else _INPUT_COLUMNS
         df = df.assign(_key=df["order_id"].fillna(-df["seq"]).astype("int64"))
         df = df.sort_values(["_key", "seq"], kind="stable")
+        # Plain lists and index ranges per order: no pandas object per order.
+        cols = {c: df[c].tolist() for c in df.columns}
+        keys = cols["_key"]
         out = []
-        for state_key, group in df.groupby("_key", sort=False):
-            out.extend(self._apply_order(int(state_key), group))
+        start, n = 0, len(keys)
+        while start < n:
+            end = start + 1
+            while end < n and keys[end] == keys[start]:
+                end += 1
+            out.extend(self._apply_order(int(keys[start]), cols, start, end))
+            start = end
         if out:
             yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
 
-    def _apply_order(self, state_key: int, group: pd.DataFrame) -> list:
+    def _start_state(self, cols: dict, i: int) -> dict:
+        st = dict.fromkeys(_STATE_FIELDS)
+        st["known"] = False
+        if self.joined_start and bool(_none(cols["_s_known"][i])):
+            st.update({c: _none(cols[f"_s_{c}"][i]) for c in _START_COLUMNS})
+            st["known"] = True
+            if st["value"] is not None:
+                st["value"] = int(st["value"])
+        return st
+
+    def _apply_order(self, state_key: int, cols: dict, start: int, end: int) -> list:
         k = (state_key,)
         out = []
+        stored = self.orders.getValue(k)
         if state_key < 0:
-            if self.orders.containsKey(k):
+            if stored is not None:
                 return out
-            r = group.iloc[0]
-            roles = r["roles"]
-            error = MISSING_AUTH if roles is None or REQUIRED_ROLE[r["action"]] not in list(roles) else MISSING_ORDER_ID
-            out.append((int(r["seq"]), None, r["action"], error, None, None, None, None, None))
-            self.orders.updateValue(k, (True, None, None, None, None, None, None, None, int(r["seq"])))
+            seq, action, roles = int(cols["seq"][start]), cols["action"][start], cols["roles"][start]
+            error = MISSING_AUTH if roles is None or REQUIRED_ROLE[action] not in list(roles) else MISSING_ORDER_ID
+            out.append((seq, None, action, error, None, None, None, None, None))
+            self.orders.updateValue(k, (True, None, None, None, None, None, None, None, seq))
             return out
-        if self.orders.containsKey(k):
-            st = dict(zip(_STATE_FIELDS, self.orders.getValue(k)))
-        else:
-            st = dict.fromkeys(_STATE_FIELDS)
-            st["known"] = False
-        for seq, *values in zip(group["seq"], *[group[f] for f in _CMD_FIELDS]):
-            seq = int(seq)
+        st = dict(zip(_STATE_FIELDS, stored)) if stored is not None else self._start_state(cols, start)
+        for i in range(start, end):
+            seq = int(cols["seq"][i])
             if st["last_seq"] is not None and seq <= st["last_seq"]:
                 continue
-            cmd = {c: _none(v) for c, v in zip(_CMD_FIELDS, values)}
+            cmd = {c: _none(cols[c][i]) for c in _CMD_FIELDS}
             prev = st["status"]
             error = apply_command(st, cmd)
             st["last_seq"] = seq
@@ -208,28 +233,42 @@ def _bucket_of(order_id, seq, buckets: int):
     return F.pmod(F.xxhash64(F.coalesce(order_id, -seq)), F.lit(buckets))
 
 
-def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame, buckets: int = DEFAULT_BUCKETS,
+                             starting_state: str = "join") -> DataFrame:
     """Streaming verdicts of ``commands`` over the starting ``state``.
 
-    The stored state is loaded into the state store once, when the query
-    first starts; later micro-batches never read the order tables again.
-    ``buckets`` must stay the same when a query resumes from its checkpoint.
+    ``starting_state`` says how an order's stored state reaches the stream:
+    ``"join"`` joins each micro-batch's commands with the stored tables (no
+    start-up cost; each micro-batch scans the stored state), ``"initial"``
+    loads every stored order into the state store once, when the query first
+    starts (start-up cost per stored order; micro-batches never read the
+    stored tables again), which suits a long-running stream.  ``buckets`` and
+    ``starting_state`` must stay the same when a query resumes.
     """
     spark = commands.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    initial = (state.withColumn("_bucket", _bucket_of(F.col("order_id"), F.lit(0), buckets))
-               .select(*_INITIAL_COLUMNS).groupBy("_bucket"))
-    keyed = (commands.withColumn("_bucket", _bucket_of(F.col("order_id"), F.col("seq"), buckets))
-             .select(*_INPUT_COLUMNS))
-    return (keyed.groupBy("_bucket")
-            .transformWithStateInPandas(statefulProcessor=OrderLifecycleProcessor(),
-                                        outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None",
-                                        initialState=initial))
+    keyed = commands.withColumn("_bucket", _bucket_of(F.col("order_id"), F.col("seq"), buckets))
+    if starting_state == "initial":
+        initial = (state.withColumn("_bucket", _bucket_of(F.col("order_id"), F.lit(0), buckets))
+                   .select(*_INITIAL_COLUMNS).groupBy("_bucket"))
+        return (keyed.select(*_INPUT_COLUMNS).groupBy("_bucket")
+                .transformWithStateInPandas(statefulProcessor=OrderLifecycleProcessor(joined_start=False),
+                                            outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None",
+                                            initialState=initial))
+    if starting_state != "join":
+        raise ValueError(f"starting_state must be 'join' or 'initial', not {starting_state!r}")
+    start = state.select("order_id", *[F.col(c).alias(f"_s_{c}") for c in _START_COLUMNS],
+                         F.lit(True).alias("_s_known"))
+    joined = keyed.join(start, "order_id", "left").select(*_JOINED_COLUMNS)
+    return (joined.groupBy("_bucket")
+            .transformWithStateInPandas(statefulProcessor=OrderLifecycleProcessor(joined_start=True),
+                                        outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None"))
 
 
 def run_lifecycle_stream(spark: SparkSession, store_dir: str, work_dir: str, escrow: bool = True,
-                         commands_dir: str | None = None, max_files_per_trigger: int | None = None) -> str:
+                         commands_dir: str | None = None, max_files_per_trigger: int | None = None,
+                         starting_state: str = "join") -> str:
     """Run (or resume) the stream until the log is drained; returns the verdict folder.
 
     ``work_dir`` holds the checkpoint and the verdicts; calling again with the
@@ -239,7 +278,7 @@ def run_lifecycle_stream(spark: SparkSession, store_dir: str, work_dir: str, esc
     state = lifecycle_state(read_table(spark, store_dir, "store_order"),
                             read_table(spark, store_dir, "escrow") if escrow else None)
     out = f"{work_dir.rstrip('/')}/verdicts"
-    query = (lifecycle_verdict_stream(commands, state).writeStream
+    query = (lifecycle_verdict_stream(commands, state, starting_state=starting_state).writeStream
              .format("parquet").option("path", out)
              .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint")
              .outputMode("append").trigger(availableNow=True).start())

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -42,17 +43,18 @@ def stage(paths, target, upto):
                     os.link(os.path.join(path, f), dest)
 
 
-def test_lifecycle_stream_equals_batch_with_resume(spark, scratch_dir):
+@pytest.mark.parametrize("starting_state", ["join", "initial"])
+def test_lifecycle_stream_equals_batch_with_resume(spark, scratch_dir, starting_state):
     store = sf_dir(STORE)
     paths = split_log(spark, store, "order_commands", os.path.join(scratch_dir, "split"), "seq", 5)
     logs = os.path.join(scratch_dir, "logs", "order_commands.parquet")
     work = os.path.join(scratch_dir, "work")
     stage(paths, logs, 2)
     lifecycle_stream.run_lifecycle_stream(spark, store, work, commands_dir=os.path.dirname(logs),
-                                          max_files_per_trigger=1)
+                                          max_files_per_trigger=1, starting_state=starting_state)
     stage(paths, logs, 5)
     out = lifecycle_stream.run_lifecycle_stream(spark, store, work, commands_dir=os.path.dirname(logs),
-                                                max_files_per_trigger=2)
+                                                max_files_per_trigger=2, starting_state=starting_state)
     verdicts = spark.read.parquet(out)
     batch = lifecycle_jobs.run_replay(spark, store)
     got = {r.seq: (r.order_id, r.action, r.error) for r in verdicts.collect()}

@@ -96,29 +96,39 @@ class AccountRequestProcessor(StatefulProcessor):
         frames = list(rows)
         df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         df.columns = _INPUT_COLUMNS
-        df = df.sort_values(["_key", "seq"], kind="stable")
+        df = df.sort_values(["_key", "seq"], kind="stable", na_position="first")
+        # Plain row dicts and index ranges per email: no pandas object per email.
+        records = df.to_dict("records")
         out = []
-        keyless = df["_key"].isna()
-        for r in df[keyless].to_dict("records"):
-            _, error, change, fields = apply_request(None, r)
-            out.append((int(r["seq"]), r["route"], error, change) + fields)
-        for email_key, group in df[~keyless].groupby("_key", sort=False):
-            out.extend(self._apply_key(email_key, group))
+        start, n = 0, len(records)
+        while start < n:
+            email_key = _none(records[start]["_key"])
+            end = start + 1
+            if email_key is None:
+                _, error, change, fields = apply_request(None, records[start])
+                out.append((int(records[start]["seq"]), records[start]["route"], error, change) + fields)
+                start = end
+                continue
+            while end < n and records[end]["_key"] == email_key:
+                end += 1
+            out.extend(self._apply_key(email_key, records[start:end]))
+            start = end
         if out:
             yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
 
-    def _apply_key(self, email_key: str, group: pd.DataFrame) -> list:
+    def _apply_key(self, email_key: str, group: list[dict]) -> list:
         k = (email_key,)
-        if self.accounts.containsKey(k):
-            present, *values = self.accounts.getValue(k)
+        stored = self.accounts.getValue(k)
+        if stored is not None:
+            present, *values = stored
             acct = dict(zip(_ACCOUNT_FIELDS, values)) if present else None
         else:
-            first = group.iloc[0]
+            first = group[0]
             acct = None
             if _none(first["_a_email"]) is not None:
                 acct = {f: _none(first[f"_a_{f}"]) for f in _ACCOUNT_FIELDS}
         out = []
-        for r in group.to_dict("records"):
+        for r in group:
             acct, error, change, fields = apply_request(acct, r)
             out.append((int(r["seq"]), r["route"], error, change) + fields)
         if acct is None:

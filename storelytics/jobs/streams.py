@@ -19,6 +19,7 @@ from storelytics.streaming import catalog_stream, identity_stream, lifecycle_str
 
 
 def lifecycle_stream_verdicts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Verdict per command from the streaming lifecycle, run until the log is drained."""
     work = fresh_work_dir(spark, "lifecycle_stream")
     out = lifecycle_stream.run_lifecycle_stream(spark, store_dir, work)
     return spark.read.parquet(out).select("seq", "order_id", "action", "error")
@@ -37,6 +38,7 @@ def lifecycle_stream_final_state(spark: SparkSession, store_dir: str, out_dir: s
 
 
 def live_product_statistics(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Product statistics after the streamed commands."""
     work = fresh_work_dir(spark, "live_product_statistics")
     out = lifecycle_stream.run_lifecycle_stream(spark, store_dir, work)
     return lifecycle_stream.live_product_statistics(
@@ -45,12 +47,14 @@ def live_product_statistics(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def order_placement_stream(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Verdict per request from the streaming order placement."""
     work = fresh_work_dir(spark, "order_placement_stream")
     placement_stream.run_placement_stream(spark, store_dir, work)
     return placement_stream.placement_verdicts(spark, work)
 
 
 def catalog_upload_stream(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Verdict per upload from the streaming catalog import."""
     work = fresh_work_dir(spark, "catalog_upload_stream")
     catalog_stream.run_catalog_stream(spark, store_dir, work)
     return catalog_stream.catalog_stream_verdicts(spark, work)

@@ -78,6 +78,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="storelytics", description="Run one store job over a store folder.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("store_dir", help="folder holding <table>.parquet for every store table and log")

@@ -15,6 +15,7 @@ def store_key(col) -> Column:
 
 
 def has_wildcard(term: str) -> bool:
+    """Whether a search term holds a '%' or '_' wildcard."""
     return "%" in term or "_" in term
 
 

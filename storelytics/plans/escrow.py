@@ -21,10 +21,12 @@ def _share(value: str, tenths: int) -> Column:
 
 
 def owner_share(value: str = "value") -> Column:
+    """The owner's payout of a delivered contract: value * 8 / 10, rounded down."""
     return _share(value, OWNER_TENTHS)
 
 
 def courier_share(value: str = "value") -> Column:
+    """The courier's payout of a delivered contract: value * 2 / 10, rounded down."""
     return _share(value, COURIER_TENTHS)
 
 

@@ -47,6 +47,7 @@ def dedup_commands(commands: DataFrame) -> DataFrame:
 
 
 def role_missing() -> Column:
+    """True where the signed-in roles lack the role the action needs."""
     required = F.when(F.col("action") == "pick_up", F.lit("courier")).otherwise(F.lit("customer"))
     return ~F.coalesce(F.array_contains("roles", required), F.lit(False))
 

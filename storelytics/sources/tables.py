@@ -17,6 +17,7 @@ from storelytics import schemas
 
 
 def table_path(store_dir: str, name: str) -> str:
+    """Path of table ``name`` in a store folder."""
     return f"{store_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -55,6 +56,7 @@ class Store:
 
 
 def load_store(spark: SparkSession, store_dir: str) -> Store:
+    """All stored tables of a store folder."""
     return Store(**{name: read_table(spark, store_dir, name)
                     for name in ("product", "category", "product_category", "store_order",
                                  "order_line", "account", "escrow")})

@@ -21,10 +21,12 @@ COMMITS = "_commits"
 
 
 def new_attempt() -> str:
+    """A fresh id for one run of a micro-batch function."""
     return uuid.uuid4().hex
 
 
 def write_batch_output(df: DataFrame, work_dir: str, table: str, batch_id: int, attempt: str) -> None:
+    """Write one table of a micro-batch attempt to its own new folder."""
     df.write.mode("errorifexists").parquet(f"{work_dir.rstrip('/')}/{table}/batch_id={batch_id}/attempt={attempt}")
 
 

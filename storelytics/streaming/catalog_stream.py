@@ -113,5 +113,6 @@ def run_catalog_stream(spark: SparkSession, store_dir: str, work_dir: str, lines
 
 
 def catalog_stream_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Committed per-upload verdicts of a catalog stream's work folder."""
     df = read_batch_outputs(spark, work_dir, "verdicts", VERDICTS)
     return df.drop("batch_id").withColumnRenamed("upload_id", "batch_id")

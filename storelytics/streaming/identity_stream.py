@@ -206,6 +206,7 @@ def run_identity_stream(spark: SparkSession, store_dir: str, work_dir: str, requ
 
 
 def identity_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Committed per-request verdicts of an account stream's work folder."""
     return read_batch_outputs(spark, work_dir, "verdicts", "seq long, route string, error string").drop("batch_id")
 
 

@@ -56,4 +56,5 @@ def run_placement_stream(spark: SparkSession, store_dir: str, work_dir: str, esc
 
 
 def placement_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Committed per-request verdicts of a placement stream's work folder."""
     return read_batch_outputs(spark, work_dir, "verdicts", VERDICTS).drop("batch_id")

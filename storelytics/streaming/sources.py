@@ -9,6 +9,7 @@ from storelytics.sources.tables import conform, table_path
 
 
 def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder on its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -113,3 +113,28 @@ def test_random_catalog_import(spark, seed):
     category = spark.createDataFrame([(1, "a")], schemas.CATEGORY)
     result = catalog.import_catalog(spark.createDataFrame(lines, schemas.CATALOG_LINES), product, category)
     assert {r.batch_id: (r.accepted, r.error, r.products) for r in result.verdicts.collect()} == expected
+
+
+def test_hot_order_and_missing_ids(spark, scratch_dir):
+    # A third of the commands target one order and a sixth carry no order id.
+    import os
+    from storelytics.streaming import lifecycle_stream
+    rng = random.Random(9)
+    orders, contracts = random_store(rng, n_orders=60)
+    cmds = random_commands(rng, orders, contracts, n=1200)
+    # Keyed by seq, so repeated copies of a command stay identical.
+    hot = [(s, a, 1 if s % 3 == 0 else (None if s % 6 == 1 else o), actor, roles, w, we, am)
+           for s, a, o, actor, roles, w, we, am in cmds]
+    o, e, c = _frames(spark, orders, contracts, hot)
+    expected, final = ref.replay(orders, contracts, list({x[0]: x for x in hot}.values()))
+    result = lifecycle.replay_lifecycle(o, e, c)
+    assert {r.seq: (r.order_id, r.action, r.error) for r in result.verdicts.collect()} == expected
+    assert {r.order_id: (r.status, r.courier, r.escrow_state, r.courier_wallet)
+            for r in result.final_state.collect()} == final
+    store = os.path.join(scratch_dir, "store")
+    o.write.parquet(os.path.join(store, "store_order.parquet"))
+    e.write.parquet(os.path.join(store, "escrow.parquet"))
+    c.write.parquet(os.path.join(scratch_dir, "log", "order_commands.parquet"))
+    out = lifecycle_stream.run_lifecycle_stream(spark, store, os.path.join(scratch_dir, "work"),
+                                                commands_dir=os.path.join(scratch_dir, "log"))
+    assert {r.seq: (r.order_id, r.action, r.error) for r in spark.read.parquet(out).collect()} == expected

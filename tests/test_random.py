@@ -138,3 +138,16 @@ def test_hot_order_and_missing_ids(spark, scratch_dir):
     out = lifecycle_stream.run_lifecycle_stream(spark, store, os.path.join(scratch_dir, "work"),
                                                 commands_dir=os.path.join(scratch_dir, "log"))
     assert {r.seq: (r.order_id, r.action, r.error) for r in spark.read.parquet(out).collect()} == expected
+
+
+def test_hot_upload_file_and_empty_names(spark):
+    # One upload holds a third of all lines; empty names repeat across files.
+    rng = random.Random(21)
+    lines = random_uploads(rng, n_files=60)
+    big = [("up-030-big", n, f"A,{'' if n % 7 == 0 else f'big item {n}'},1") for n in range(len(lines) // 2)]
+    lines = lines + big + [("up-031", 0, "B,,2"), ("up-032", 0, "B,big item 3,2")]
+    product = spark.createDataFrame([(1, "item 1", 1.0)], schemas.PRODUCT)
+    category = spark.createDataFrame([(1, "a")], schemas.CATEGORY)
+    result = catalog.import_catalog(spark.createDataFrame(lines, schemas.CATALOG_LINES), product, category)
+    expected = ref.catalog_import(lines, ["item 1"])
+    assert {r.batch_id: (r.accepted, r.error, r.products) for r in result.verdicts.collect()} == expected

@@ -151,3 +151,35 @@ def test_hot_upload_file_and_empty_names(spark):
     result = catalog.import_catalog(spark.createDataFrame(lines, schemas.CATALOG_LINES), product, category)
     expected = ref.catalog_import(lines, ["item 1"])
     assert {r.batch_id: (r.accepted, r.error, r.products) for r in result.verdicts.collect()} == expected
+
+
+def test_hot_email_requests(spark, scratch_dir):
+    # Made-up requests: a third address one email, in every route and case.
+    import os
+    from storelytics.plans import accounts
+    from storelytics.streaming import identity_stream
+    rng = random.Random(4)
+    stored = [("hot@shop.zq", "k0", "H", "O", "customer"), ("cold@shop.zq", "k1", "C", "O", "courier")]
+    routes = ["register_customer", "register_courier", "login", "delete"]
+    requests = []
+    for seq in range(1, 601):
+        email = rng.choice(["hot@shop.zq", "HOT@shop.zq"]) if seq % 3 == 0 else \
+            rng.choice(["cold@shop.zq", f"u{rng.randint(0, 40)}@shop.zq", None, "bad-mail@shop.zq"])
+        route = rng.choice(routes)
+        requests.append((seq, route, "F", "S", email, rng.choice([7, 8, 12]), rng.choice(["k0", "k1", "k9", None])))
+    expected_batch = ref.identity_requests(stored, requests)
+    expected_stream = ref.identity_requests(stored, requests, sequential=True)
+    t = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    acc = spark.createDataFrame([(i + 1,) + a for i, a in enumerate(stored)], schemas.ACCOUNT)
+    req = spark.createDataFrame([(s, t, r, fn, sn, em, pl, cr) for s, r, fn, sn, em, pl, cr in requests],
+                                schemas.IDENTITY_REQUESTS)
+    got = {r.seq: r.error for r in accounts.validate_registrations(req, acc).collect()}
+    got.update({r.seq: r.error for r in accounts.audit_logins(req, acc).collect()})
+    got.update({r.seq: r.error for r in accounts.delete_users(req, acc).verdicts.collect()})
+    assert got == expected_batch
+    store = os.path.join(scratch_dir, "store")
+    acc.write.parquet(os.path.join(store, "account.parquet"))
+    req.write.parquet(os.path.join(scratch_dir, "log", "identity_requests.parquet"))
+    work = os.path.join(scratch_dir, "work")
+    identity_stream.run_identity_stream(spark, store, work, requests_dir=os.path.join(scratch_dir, "log"))
+    assert {r.seq: r.error for r in identity_stream.identity_verdicts(spark, work).collect()} == expected_stream

@@ -39,8 +39,10 @@ def exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column] = la
     first = F.desc_nulls_last("doc_id") if keep_largest else F.asc_nulls_last("doc_id")
     digest = F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")
 
-    by_text = Window.partitionBy("text")
-    rare = (rows.join(frequent, "hash", "left_anti").select("doc_id", "text").repartitionByRange("text")
+    # Splitters are sampled from the texts' beginnings and hashes: whole texts would be too much for them.
+    by_text = Window.partitionBy("beginning", "hash", "text")
+    rare = (rows.join(frequent, "hash", "left_anti").withColumn("beginning", F.substring("text", 1, 32))
+            .repartitionByRange("beginning", "hash")
             .select("doc_id", F.first("doc_id").over(by_text.orderBy(first)).alias("keep_id"),
                     F.count(F.lit(1)).over(by_text).alias("group_size"),
                     (F.row_number().over(by_text.orderBy(first)) == 1).alias("kept"), digest))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import edit_texts, keep_table, prepare_workers, read_corpus, text_keys, texts_of
 
 MATCH_BYTES = 200
 # Bytes that the rolling hash covers.
@@ -191,62 +191,86 @@ def _search_dictionary(match: int):
     return run
 
 
-def _remove(match: int):
+def _runs(spans: list[tuple[int, int]], match: int) -> list[list[int]]:
+    """Maximal runs of bytes covered by the strings that start in the spans."""
+    runs: list[list[int]] = []
+    for begin, stop in sorted(spans):
+        if runs and begin <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], stop + match - 1)
+        else:
+            runs.append([begin, stop + match - 1])
+    return runs
+
+
+def _without(data: bytes, runs: list[list[int]]) -> bytes:
+    borders = [0, *(position for run in runs for position in run), len(data)]
+    return b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2]))
+
+
+def _cut(match: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept, removed, spans = [], [], []
-            for text, begins, stops in zip(batch["text"], batch["begins"], batch["stops"]):
+            rows = []
+            for doc_id, text, marks in zip(batch["doc_id"], batch["text"], batch["marks"]):
                 data = text.encode("utf-8", "surrogatepass")
-                runs: list[list[int]] = []
-                for begin, stop in sorted(zip(begins, stops)) if begins is not None else ():
-                    if runs and begin <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], stop + match - 1)
-                    else:
-                        runs.append([begin, stop + match - 1])
-                borders = [0, *(int(x) for span in runs for x in span), len(data)]
-                left = b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2]))
-                kept.append(left)
-                removed.append(len(data) - len(left))
-                spans.append(len(runs))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["size"], "n_removed": removed,
-                                "n_spans": spans, "kept": kept})
+                runs = _runs([(m["begin"], m["stop"]) for m in marks], match) if marks is not None else []
+                kept = _without(data, runs)
+                rows.append((doc_id, len(data), len(data) - len(kept), len(runs), kept))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     return run
 
 
-def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document.
+def repeated_starts(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
+    """``doc, size, marks`` of the documents that hold repeated strings.
 
-    ``kept`` has the UTF-8 bytes of the text without every byte that lies in a
-    string of ``match`` bytes (40 or more) which also starts anywhere else, in
-    another document or the same.  Strings are judged on the input, and none
-    crosses documents.  Null and empty texts have no bytes.  Rows that repeat or
-    lack a ``doc_id`` are documents like any other.  An empty table gives an
-    empty result.
+    ``marks`` lists spans of start positions, in bytes: every string of ``match``
+    bytes that starts in one also starts anywhere else, in another document or
+    the same.  No string crosses documents.
     """
     if match < TRIGGER_BYTES + 8:
         raise ValueError(f"match must be at least {TRIGGER_BYTES + 8} bytes")
     prepare_workers(docs.sparkSession)
-    # A null id gets a number of its own, and the size tells texts under a repeated id apart.
-    texts = texts_of(docs).withColumns({
-        "doc": F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")), "size": F.octet_length("text").cast("long")})
+    texts = texts_of(docs).withColumns(text_keys()).select("doc", "size", "text")
     places = keep_table(texts.select("doc", "text").mapInPandas(_parse_documents(match), PHRASES)
                         .repartition("dealt").mapInPandas(_compare_phrases, PLACES), "places")
     entries = places.where("anchor != 0").drop("known")
-    one_text = texts.select("doc", "size", "text")
-    dictionary = (entries.join(one_text, ["doc", "size"]).select(
+    dictionary = (entries.join(texts, ["doc", "size"]).select(
         "anchor", "doc", "size", "begin",
         F.substring(F.col("text").cast("binary"), F.col("begin").cast("int") + 1,
                     (F.col("stop") - F.col("begin")).cast("int") + match - 1).alias("bytes"))
         .dropDuplicates(["anchor", "doc", "size", "begin"]))
     found = (dictionary.repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_search_dictionary(match), "doc long, size long, begin long, stop long"))
-    spans = (places.where("known").select("doc", "size", "begin", "stop").union(found)
-             .groupBy("doc", "size").agg(F.collect_list("begin").alias("begins"), F.collect_list("stop").alias("stops")))
-    return texts.join(spans, ["doc", "size"], "left").select("doc_id", "size", "text", "begins", "stops").mapInPandas(
-        _remove(match), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return (places.where("known").select("doc", "size", "begin", "stop").union(found)
+            .groupBy("doc", "size").agg(F.collect_list(F.struct("begin", "stop")).alias("marks")))
+
+
+def cut_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document.
+
+    ``kept`` has the UTF-8 bytes of the text without every byte that lies in a
+    string of ``match`` bytes (40 or more) which also starts anywhere else;
+    strings are judged on the input.  Null and empty texts have no bytes.  Rows
+    that repeat or lack a ``doc_id`` are documents like any other.  An empty
+    table gives an empty result.
+    """
+    texts = texts_of(docs).withColumns(text_keys())
+    return (texts.join(repeated_starts(docs, match), ["doc", "size"], "left").select("doc_id", "text", "marks")
+            .mapInPandas(_cut(match), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+
+
+def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
+    """``docs`` with all its columns, its texts without the bytes that ``cut_repeats`` removes.
+
+    Characters that lose some of their bytes go as a whole.
+    """
+    def edit(text: str, marks: list[tuple[int, int]]) -> str:
+        return _without(text.encode("utf-8", "surrogatepass"), _runs(marks, match)).decode("utf-8", "ignore")
+
+    return edit_texts(docs, repeated_starts(docs, match), edit)
 
 
 def repeated_substring_report(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without strings of 200 bytes that the corpus holds twice."""
-    cleaned = remove_repeats(read_corpus(spark, folder))
-    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    cut = cut_repeats(read_corpus(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

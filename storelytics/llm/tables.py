@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.session import fresh_work_dir, ship_package
@@ -32,6 +35,38 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_keys(doc_id: str = "doc_id", text: str = "text") -> dict[str, Column]:
+    """``doc`` and ``size``, which tell documents apart.
+
+    A null id gets a number of its own, and the size tells texts under a repeated id apart.
+    """
+    return {"doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)).cast("long")),
+            "size": F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("long")}
+
+
+def edit_texts(docs: DataFrame, marks: DataFrame, edit: Callable[[str, list[tuple[int, int]]], str]) -> DataFrame:
+    """``docs`` with all its columns, where marked texts are replaced by ``edit(text, marks)``.
+
+    ``marks`` has ``doc, size`` and ``marks``, a list of pairs of positions.
+    """
+    names = docs.columns
+    place = names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.column("row").flatten()
+            columns[place] = pa.array(
+                [text if pairs is None or text is None else edit(text, [tuple(pair.values()) for pair in pairs])
+                 for text, pairs in zip(columns[place].to_pylist(), batch.column("marks").to_pylist())],
+                columns[place].type)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    prepare_workers(docs.sparkSession)
+    # One column holds the whole row, so no name can clash.
+    rows = docs.select(F.struct("*").alias("row")).withColumns(text_keys("row.doc_id", "row.text"))
+    return rows.join(marks, ["doc", "size"], "left").select("row", "marks").mapInArrow(run, docs.schema)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers."""
     ship_package(spark)

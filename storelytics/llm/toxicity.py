@@ -23,6 +23,8 @@ from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, tex
 TRAINING_DOCUMENTS, CLUES = 40_000, 20_000
 # Likelihood ratio from which a clue's lean towards toxic documents is no accident among many thousand clues.
 SIGNIFICANT = 20
+# Times a clue must be more frequent in toxic documents than in all.
+LEANING = 2.5
 # A clue is a whole word or the beginning of one, marked with *.
 _PREFIXES = range(4, 10)
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -30,6 +32,9 @@ _AROUND_WORDS = ".,;:!?\"'()[]{}#*$%&|<>-_"
 _WORDS_KEPT = 500_000
 
 
+TRAINING_ARRAYS = ["toxic", "n_sentences", "doc", "sizes", "clues"]
+
+
 def clues(word: str) -> list[str]:
     """The word in lower case without punctuation around it, and its beginnings."""
     word = word.strip(_AROUND_WORDS).lower()
@@ -54,35 +59,37 @@ def _count_clues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sentences_with(chosen: dict[str, int]):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The number of sentences of each document, and the chosen clues of those that have any."""
+        """Arrays over the documents of a batch, its sentences that hold clues, and their clues."""
         for batch in batches:
-            rows = []
-            for text, toxic in zip(batch["text"], batch["toxic"]):
+            counts, doc, sizes, held = [], [], [], []
+            for k, text in enumerate(batch["text"]):
                 parts = sentences(text)
-                held = [sorted({chosen[c] for w in part.split() for c in clues(w) if c in chosen}) for part in parts]
-                held = [h for h in held if h]
-                rows.append((toxic, len(parts), [c for h in held for c in h], [len(h) for h in held]))
-            yield pd.DataFrame(rows, columns=["toxic", "n_sentences", "clues", "sizes"])
+                counts.append(len(parts))
+                for part in parts:
+                    if here := {chosen[c] for w in part.split() for c in clues(w) if c in chosen}:
+                        doc.append(k)
+                        sizes.append(len(here))
+                        held += sorted(here)
+            arrays = (batch["toxic"], counts, doc, sizes, held)
+            yield pd.DataFrame([[np.array(a, np.int32).tobytes() for a in arrays]], columns=TRAINING_ARRAYS)
     return find
 
 
-def fit_noisy_or(toxic: np.ndarray, n_sentences: np.ndarray, held: list[list[list[int]]], start: np.ndarray,
-                 rounds: int = 300, pull: float = 1e-4) -> tuple[float, np.ndarray]:
+def fit_noisy_or(toxic: np.ndarray, n_sentences: np.ndarray, doc: np.ndarray, sizes: np.ndarray, clue: np.ndarray,
+                 start: np.ndarray, rounds: int = 300, pull: float = 1e-4) -> tuple[float, np.ndarray]:
     """Bias and clue weights that maximise the documents' noisy-or likelihood.
 
-    ``held`` lists per document the clues of each sentence that has any; its
-    other sentences count with the bias alone.  ``start`` has the clues' first
+    ``doc`` and ``sizes`` have the document and the number of clues of each
+    sentence with any, ``clue`` their clues one after the other; all other
+    sentences count with the bias alone.  ``start`` has the clues' first
     weights, and ``pull`` holds rare clues near them.
     """
-    flat = [(d, s) for d, parts in enumerate(held) for s in parts]
-    doc = np.array([d for d, _ in flat], np.int64)
-    sentence = np.repeat(np.arange(len(flat)), [len(s) for _, s in flat])
-    clue = np.array([c for _, s in flat for c in s], np.int64)
+    sentence = np.repeat(np.arange(len(doc)), sizes)
     plain = n_sentences - np.bincount(doc, minlength=len(toxic))
     theta = np.r_[-6.0, start]
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
-        z = theta[0] + np.bincount(sentence, theta[1 + clue], len(flat))
+        z = theta[0] + np.bincount(sentence, theta[1 + clue], len(doc))
         p, p0 = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-theta[0]))
         clean = np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(toxic)) + plain * np.log1p(-p0)
         # Slope of the loss by each sentence's z: p for clean documents, -p * clean / toxic for toxic ones.
@@ -117,17 +124,14 @@ def train(labelled: DataFrame) -> tuple[float, dict[str, float]]:
     odds = F.log((F.col("toxic") + 0.5) / (positive + 1)) - F.log((F.col("clean") + 0.5) / (total - positive + 1))
     counted = (labelled.mapInPandas(_count_clues, "clue string, clean long, toxic long")
                .groupBy("clue").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-               .withColumn("ratio", 2 * F.col("toxic") * F.log(lean)).where(F.col("ratio") > SIGNIFICANT)
+               .withColumn("ratio", 2 * F.col("toxic") * F.log(lean)).where(F.col("ratio") > SIGNIFICANT).where(lean > LEANING)
                .withColumn("odds", odds).orderBy(F.desc("ratio"), "clue").limit(CLUES).collect())
     chosen = {row["clue"]: k for k, row in enumerate(counted)}
-    found = labelled.mapInPandas(_sentences_with(chosen), "toxic int, n_sentences int, clues array<int>, sizes array<int>")
-    rows = found.collect()
-    held = []
-    for row in rows:
-        stops = np.cumsum(row["sizes"]).tolist()
-        held.append([row["clues"][stop - size:stop] for stop, size in zip(stops, row["sizes"])])
-    bias, weights = fit_noisy_or(np.array([r["toxic"] for r in rows]), np.array([r["n_sentences"] for r in rows]),
-                                 held, np.array([r["odds"] / 2 for r in counted]))
+    batches = labelled.mapInPandas(_sentences_with(chosen), ", ".join(f"{name} binary" for name in TRAINING_ARRAYS)).collect()
+    arrays = {name: [np.frombuffer(row[name], np.int32) for row in batches] for name in TRAINING_ARRAYS}
+    before = np.cumsum([0, *map(len, arrays["toxic"])])
+    arrays["doc"] = [doc + first for doc, first in zip(arrays["doc"], before)]
+    bias, weights = fit_noisy_or(*map(np.concatenate, arrays.values()), np.array([r["odds"] / 2 for r in counted]))
     return bias, {clue: float(weights[k]) for clue, k in chosen.items() if weights[k] > 1e-3}
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storelytics.llm import line_dedup, near_dedup, packing, substring_dedup, toxicity
 from storelytics.llm.tables import keep_table, read_corpus
+from storelytics.llm.units import read_ranks
 
 TOXIC_FROM = 0.3
 
@@ -50,7 +51,7 @@ def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, folder: str)
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all documents with their places in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, packing.read_tokenizer())
+    return packing.pack_documents(docs, read_ranks())
 
 
 STAGES = [

@@ -9,8 +9,6 @@ blocks and not with every occurrence.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelytics.llm.tables import prepare_workers, read_corpus, texts_of
-from storelytics.llm.units import SPLIT_PATTERN, units
+from storelytics.llm.units import read_ranks, unit_encoder, units
 
 # Documents with neighbouring ids that are put together in one place.  Sparse ids only make smaller blocks.
 BLOCK_DOCUMENTS = 2048
@@ -31,12 +29,6 @@ BLOCK_DOCUMENTS = 2048
 _BETWEEN = b"\xff"
 
 
-def read_ranks(folder: str | None = None) -> dict[bytes, int]:
-    """The vocabulary's token bytes and ids, from ``folder`` or the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-
-
 def _ask(buckets: int):
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The distinct words of each block, in lists by word hash."""
@@ -56,9 +48,7 @@ def _ask(buckets: int):
 def _answer(ranks: dict[bytes, int]):
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The token ids of every asked word; a word met again is not encoded again."""
-        import tiktoken
-        encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                   special_tokens={}).encode_ordinary
+        encode = unit_encoder(ranks)
         pack, unpack = zstandard.ZstdCompressor(3).compress, zstandard.ZstdDecompressor().decompress
         known: dict[bytes, bytes] = {}
         for batch in batches:

@@ -7,7 +7,6 @@ small table, whatever the corpus size, and then applied to the pieces in Spark.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -19,15 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
-from storelytics.llm.units import units
+from storelytics.llm.units import UnitIds, read_ranks, units
 from storelytics.operators.ids import assign_increasing_ids
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 # Pieces of at least a third of a sequence are large; they are rounded up in this many groups.
 LARGE_SHARE, GROUPS = 3, 600
-# Units whose ids one Python worker keeps between documents.
-_UNITS_KEPT = 400_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -127,34 +124,20 @@ def plan_sequences(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) ->
 
 # --- Tokens and pieces --------------------------------------------------------
 
-def _piece_maker(tokenizer_json: str, capacity: int):
+def _piece_maker(ranks: dict[bytes, int], capacity: int):
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
-        end = np.uint32(SEPARATOR_ID).tobytes()
+        known, end = UnitIds(ranks), np.uint32(SEPARATOR_ID).tobytes()
         for batch in batches:
             rows = []
-            for first in range(0, len(batch), 64):
-                part = batch.iloc[first:first + 64]
-                cut = [units(text) for text in part["text"]]
-                new = list(set().union(*cut).difference(known))
-                if len(known) + len(new) > _UNITS_KEPT:
-                    known.clear()
-                    new = list(set().union(*cut))
-                known.update((unit, np.array(e.ids, "<u4").tobytes())
-                             for unit, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-                for doc_id, pieces in zip(part["doc_id"], cut):
-                    ids = b"".join(map(known.__getitem__, pieces)) + end
-                    n = len(ids) // 4
-                    # Only the first piece may be shorter than a sequence.
-                    stops = range((n - 1) % capacity + 1, n + 1, capacity)
-                    start = 0
-                    for piece, stop in enumerate(stops):
-                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
-                        start = stop
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = b"".join(map(known.__getitem__, units(text))) + end
+                n = len(ids) // 4
+                # Only the first piece may be shorter than a sequence.
+                stops = range((n - 1) % capacity + 1, n + 1, capacity)
+                start = 0
+                for piece, stop in enumerate(stops):
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                    start = stop
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
     return make
 
@@ -183,7 +166,7 @@ def _placer(plan: list[tuple[tuple[int, ...], int]], lengths: dict[int, int]):
     return place
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: dict[bytes, int], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
     A document is its token ids and a closing id 0; one longer than a sequence
@@ -192,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENC
     ``doc_id`` are packed like any other.  An empty table gives an empty result.
     """
     prepare_workers(docs.sparkSession)
-    pieces = keep_table(texts_of(docs).mapInPandas(_piece_maker(tokenizer_json, capacity), PIECES), "pieces")
+    pieces = keep_table(texts_of(docs).mapInPandas(_piece_maker(ranks, capacity), PIECES), "pieces")
     # At most one row per possible length.
     lengths = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     placed = f"{PIECES}, sequence_id long, offset long"
@@ -202,12 +185,6 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENC
     return ranked.mapInPandas(_placer(plan_sequences(lengths, capacity), lengths), placed)
 
 
-def read_tokenizer(folder: str | None = None) -> str:
-    """The byte-level tokenizer's JSON from ``folder``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
-
-
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ``documents`` table packed into sequences of 2048 tokens."""
-    return pack_documents(read_corpus(spark, folder), read_tokenizer())
+    return pack_documents(read_corpus(spark, folder), read_ranks())

@@ -107,19 +107,14 @@ def fit_noisy_or(toxic: np.ndarray, n_sentences: np.ndarray, doc: np.ndarray, si
 def train(labelled: DataFrame) -> tuple[float, dict[str, float]]:
     """Fit on ``text`` and ``toxic`` (0 or 1): the bias and the weight of every clue that has one.
 
-    More than TRAINING_DOCUMENTS rows are thinned by a hash of the text.
-    Without a toxic or a clean row, nothing can be told apart: the bias is then
+    The rows are few enough for one machine, see ``labelled_texts``.  Without a toxic or a clean row, nothing can be told apart: the bias is then
     the share of toxic rows and no clue has a weight.
     """
     prepare_workers(labelled.sparkSession)
     total, positive = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not positive or positive == total:
         return (20.0 if positive else -20.0), {}
-    share = TRAINING_DOCUMENTS / total
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
     labelled = keep_table(labelled, "labelled")
-    total, positive = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     lean = F.col("toxic") / (F.col("toxic") + F.col("clean")) / (positive / total)
     odds = F.log((F.col("toxic") + 0.5) / (positive + 1)) - F.log((F.col("clean") + 0.5) / (total - positive + 1))
     counted = (labelled.mapInPandas(_count_clues, "clue string, clean long, toxic long")
@@ -187,11 +182,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents that are not held out."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``text`` and ``toxic`` of labelled documents that are not held out.
+
+    More than ``most`` labels are thinned by a hash of the ``doc_id``.  So few
+    ids can go to every worker, and no text is shuffled.
+    """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max("toxic").cast("int").alias("toxic")).where(~held_out(F.col("doc_id")))
-    return texts_of(docs).join(known, "doc_id").select("text", "toxic")
+    share = most / max(known.count(), 1)
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    return texts_of(docs).join(F.broadcast(known), "doc_id").select("text", "toxic")
 
 
 def toxicity_report(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:

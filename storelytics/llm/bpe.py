@@ -9,6 +9,7 @@ blocks and not with every occurrence.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 
@@ -27,12 +28,14 @@ from storelytics.llm.units import read_ranks, unit_encoder, units
 BLOCK_DOCUMENTS = 2048
 # Stands between words; no UTF-8 text holds it.
 _BETWEEN = b"\xff"
+# Lists and texts are compressed well, as they are all that the shuffle carries.
+_LEVEL = 9
 
 
 def _ask(buckets: int):
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The distinct words of each block, in lists by word hash."""
-        pack = zstandard.ZstdCompressor(3).compress
+        pack = zstandard.ZstdCompressor(_LEVEL).compress
         for batch in batches:
             rows = []
             for block, texts in batch.groupby("block")["text"]:
@@ -49,7 +52,7 @@ def _answer(ranks: dict[bytes, int]):
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The token ids of every asked word; a word met again is not encoded again."""
         encode = unit_encoder(ranks)
-        pack, unpack = zstandard.ZstdCompressor(3).compress, zstandard.ZstdDecompressor().decompress
+        pack, unpack = zstandard.ZstdCompressor(_LEVEL).compress, zstandard.ZstdDecompressor().decompress
         known: dict[bytes, bytes] = {}
         for batch in batches:
             answers = []
@@ -64,6 +67,15 @@ def _answer(ranks: dict[bytes, int]):
     return answer
 
 
+def _pack_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The documents of each block together, as they compress better than one by one."""
+    pack = zstandard.ZstdCompressor(_LEVEL).compress
+    for batch in batches:
+        rows = [(block, pack(pickle.dumps((docs["doc_id"].tolist(), docs["text"].tolist()))))
+                for block, docs in batch.groupby("block")]
+        yield pd.DataFrame(rows, columns=["block", "documents"])
+
+
 def _assemble(key, docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """The ids of each document of a block, in the order of its words."""
     unpack = zstandard.ZstdDecompressor().decompress
@@ -75,8 +87,12 @@ def _assemble(key, docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         for word, stop in zip(words, stops.tolist()):
             known[word.decode()] = ids[start:stop]
             start = stop
-    return pd.DataFrame({"doc_id": docs["doc_id"], "ids": [
-        np.frombuffer(b"".join(map(known.__getitem__, units(text))), "<i4") for text in docs["text"]]})
+    doc_ids, coded = [], []
+    for packed in docs["documents"]:
+        some_ids, texts = pickle.loads(unpack(packed))
+        doc_ids += some_ids
+        coded += [np.frombuffer(b"".join(map(known.__getitem__, units(text))), "<i4") for text in texts]
+    return pd.DataFrame({"doc_id": doc_ids, "ids": coded})
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -92,7 +108,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     texts = texts_of(docs).select("*", block)
     asked = texts.mapInPandas(_ask(buckets), "block long, bucket int, words binary").repartition(buckets, "bucket")
     answers = asked.mapInPandas(_answer(ranks), "block long, words binary, ids binary")
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    packed = texts.mapInPandas(_pack_documents, "block long, documents binary")
+    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _assemble, "doc_id long, ids array<int>")
 
 

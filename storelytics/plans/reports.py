@@ -38,6 +38,18 @@ def _units_per_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
                  F.sum(F.when(done, 0).otherwise(q)).alias("waiting")))
 
 
+def _units(lines: DataFrame, orders: DataFrame, complete: bool, name: str) -> DataFrame:
+    """Positive units per product over completed orders or the others; only those orders are read."""
+    o = orders_by_completion(orders, complete).select(F.col("id").alias("order_id"))
+    return (lines.select("order_id", "product_id", "quantity").join(o, "order_id")
+            .groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias(name)).where(F.col(name) > 0))
+
+
+def _units_per_name(product: DataFrame, units: DataFrame, name: str) -> DataFrame:
+    p = product.select(F.col("id").alias("product_id"), "name")
+    return units.join(p, "product_id").groupBy("name").agg(F.sum(name).alias(name))
+
+
 def product_statistics(product: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Units sold and waiting per product name; never-ordered products omitted.
 
@@ -53,14 +65,12 @@ def product_statistics(product: DataFrame, lines: DataFrame, orders: DataFrame)
 
 def product_sold(product: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Units sold per product name over completed orders, where positive."""
-    return (product_statistics(product, lines, orders)
-            .where(F.col("sold") > 0).select("name", "sold"))
+    return _units_per_name(product, _units(lines, orders, True, "sold"), "sold")
 
 
 def product_waiting(product: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Units in orders not yet completed per product name, where positive."""
-    return (product_statistics(product, lines, orders)
-            .where(F.col("waiting") > 0).select("name", "waiting"))
+    return _units_per_name(product, _units(lines, orders, False, "waiting"), "waiting")
 
 
 def merge_sold_waiting(sold: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -87,8 +97,7 @@ def _sold_per_category(links: DataFrame, lines: DataFrame, orders: DataFrame) ->
     Completed units are summed per product before they meet the bridge, so
     the fan-out multiplies per-product totals rather than order lines.
     """
-    sold = (_units_per_product(lines, orders).where(F.col("sold") > 0)
-            .select("product_id", "sold"))
+    sold = _units(lines, orders, True, "sold")
     return (links.select("product_id", "category_id").join(sold, "product_id")
             .groupBy("category_id").agg(F.sum("sold").alias("sold")))
 

@@ -165,7 +165,10 @@ class OrderLifecycleProcessor(StatefulProcessor):
         frames = list(rows)
         df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         df.columns = _JOINED_COLUMNS if self.joined_start else _INPUT_COLUMNS
-        df = df.assign(_key=df["order_id"].fillna(-df["seq"]).astype("int64"))
+        # Missing ids make the column float, which cannot hold every seq: keep the keys whole numbers.
+        known = df["order_id"].notna()
+        df = df.assign(_key=-df["seq"].astype("int64"))
+        df.loc[known, "_key"] = df.loc[known, "order_id"].astype("int64")
         df = df.sort_values(["_key", "seq"], kind="stable")
         # Plain lists and index ranges per order: no pandas object per order.
         cols = {c: df[c].tolist() for c in df.columns}

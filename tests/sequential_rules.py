@@ -87,7 +87,7 @@ def place_order(body, prices, escrow=True):
         if i is None or i <= 0:
             return f"Invalid product id for request number {n}.", None
         q = _coerce(it["quantity"])
-        if q is None or q <= 0:
+        if q is None or not 1 <= q < 2**31:
             return f"Invalid product quantity for request number {n}.", None
         if i not in prices:
             return f"Invalid product for request number {n}.", None

@@ -72,6 +72,18 @@ def test_lifecycle_stream_equals_batch_with_resume(spark, scratch_dir, starting_
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_commands_without_order_each_get_a_verdict(spark, scratch_dir):
+    """Neighbouring large seq values, which a float could not tell apart."""
+    first = 225862557209015040
+    template = read_table(spark, sf_dir("sf0.001"), "order_commands").limit(1)
+    commands = template.drop("seq", "order_id").crossJoin(spark.range(first, first + 500).withColumnRenamed("id", "seq"))
+    commands = commands.withColumn("order_id", F.when(F.col("seq") == first, 1).cast("long")).select(template.columns)
+    commands.coalesce(1).write.parquet(os.path.join(scratch_dir, "logs", "order_commands.parquet"))
+    out = lifecycle_stream.run_lifecycle_stream(spark, sf_dir("sf0.001"), os.path.join(scratch_dir, "work"),
+                                                commands_dir=os.path.join(scratch_dir, "logs"))
+    assert sorted(r.seq for r in spark.read.parquet(out).select("seq").collect()) == list(range(first, first + 500))
+
+
 def test_placement_stream_equals_batch(spark, scratch_dir):
     store = sf_dir(STORE)
     paths = split_log(spark, store, "order_requests", os.path.join(scratch_dir, "split"), "seq", 4)

@@ -3,7 +3,7 @@
 Each class is a Gaussian over transformed statistics of the text.  Its
 covariance is shrunk towards its diagonal, and a document's score follows from
 the difference of the two log-densities, computed with Cholesky factors that are
-made once.
+made once.  Texts are read once: training and scoring both work on their statistics.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.llm.quality_rules import Page
-from storelytics.llm.tables import prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
 
 SHRINKAGE = 0.2
 # Smallest variance a statistic has in a class: a class of equal texts must not exclude all others.
@@ -46,11 +46,22 @@ def statistics(text: str) -> np.ndarray:
 N_STATISTICS = len(statistics(""))
 
 
+def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "statistics": [statistics(text) for text in batch["text"]]})
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``statistics`` of every document; a null text counts as empty."""
+    prepare_workers(docs.sparkSession)
+    return texts_of(docs).mapInPandas(_measure, "doc_id long, statistics array<double>")
+
+
 def _moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Count, sum and sum of products per class: all that a Gaussian needs."""
     for batch in batches:
-        for quality, texts in batch.groupby("quality")["text"]:
-            x = np.array([np.r_[1.0, statistics(text)] for text in texts])
+        for quality, rows in batch.groupby("quality")["statistics"]:
+            x = np.column_stack([np.ones(len(rows)), np.stack(rows.to_numpy())])
             values = (x.T @ x).ravel()
             yield pd.DataFrame({"quality": quality, "place": np.arange(len(values)), "value": values})
 
@@ -78,7 +89,7 @@ def gaussian(products: np.ndarray, total: float) -> Gaussian:
 
 
 def train(labelled: DataFrame) -> dict[int, Gaussian]:
-    """Fit both classes on all rows of ``text`` and ``quality`` (0 or 1); a class without rows is absent."""
+    """Fit both classes on all rows of ``statistics`` and ``quality`` (0 or 1); a class without rows is absent."""
     prepare_workers(labelled.sparkSession)
     side = N_STATISTICS + 1
     sums = (labelled.mapInPandas(_moments, "quality int, place int, value double")
@@ -92,7 +103,7 @@ def train(labelled: DataFrame) -> dict[int, Gaussian]:
 def _scorer(model: dict[int, Gaussian]):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = np.array([statistics(text) for text in batch["text"]]).reshape(-1, N_STATISTICS)
+            x = np.array(batch["statistics"].to_list()).reshape(-1, N_STATISTICS)
             if len(model) == 2:
                 difference = np.clip(model[1].log_density(x) - model[0].log_density(x), -500, 500)
                 scores = 1 / (1 + np.exp(-difference))
@@ -102,15 +113,15 @@ def _scorer(model: dict[int, Gaussian]):
     return score
 
 
-def score_quality(docs: DataFrame, model: dict[int, Gaussian]) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of good quality, of every document.
+def score_quality(measured: DataFrame, model: dict[int, Gaussian]) -> DataFrame:
+    """``doc_id`` and ``score``, the probability of good quality, of every measured document.
 
     Null and empty texts are scored by their statistics like any other, and so
     are rows that repeat or lack a ``doc_id``.  A model that saw one class only
     gives every document that class, one that saw none gives 0.5.
     """
-    prepare_workers(docs.sparkSession)
-    return texts_of(docs).mapInPandas(_scorer(model), "doc_id long, score double")
+    prepare_workers(measured.sparkSession)
+    return measured.mapInPandas(_scorer(model), "doc_id long, score double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -118,17 +129,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``quality`` of the labelled documents that are not held out."""
+def labelled(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """``statistics`` and ``quality`` of the labelled documents that are not held out."""
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.min("quality").cast("int").alias("quality")).where(~held_out(F.col("doc_id")))
-    return texts_of(docs).join(known, "doc_id").select("text", "quality")
+    return measured.join(known, "doc_id").select("statistics", "quality")
 
 
 def quality_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of the whole ``documents`` table."""
-    docs = read_corpus(spark, folder)
-    model = train(labelled_texts(docs, read_corpus(spark, folder, "labels")))
-    return score_quality(docs, model).select(
+    measured = keep_table(measure(read_corpus(spark, folder)), "statistics")
+    model = train(labelled(measured, read_corpus(spark, folder, "labels")))
+    return score_quality(measured, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -8,6 +8,8 @@ judged with the batch import against the catalog as left by the uploads
 judged before them (stored rows plus rows added so far), so every upload
 gets the batch job's verdict.  Outputs go to per-attempt folders with
 commit markers, so retried micro-batches neither duplicate nor delete rows.
+Lines that arrive after their upload was judged cannot change its verdict; they
+are kept in an output of their own (``late_upload_lines``).
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ VERDICTS = "upload_id string, accepted boolean, error string, products int"
 PRODUCTS = "id long, name string, price double"
 CATEGORIES = "id long, name string"
 LINES = "batch_id string, line_no long, value string"
+LATE_LINES = "upload_id string, line_no long, value string"
 
 
 def _staged_lines(spark: SparkSession, work_dir: str, after_upload: str | None,
@@ -56,16 +59,15 @@ def _judge(spark: SparkSession, store_dir: str, work_dir: str, new_lines: DataFr
     before = None if flush else batch_id
     judged = read_batch_outputs(spark, work_dir, "verdicts", VERDICTS, before_batch=before)
     last_judged = judged.agg(F.max("upload_id")).first()[0]
-    fresh = new_lines.select("batch_id", "line_no", "value")
-    if last_judged is not None:
-        # Lines of an upload already judged arrive out of order; they cannot change its verdict.
-        fresh = fresh.where(F.col("batch_id") > F.lit(last_judged))
+    arrived = new_lines.select("batch_id", "line_no", "value")
+    in_time = F.lit(True) if last_judged is None else F.coalesce(F.col("batch_id") > F.lit(last_judged), F.lit(False))
+    fresh, late = arrived.where(in_time), arrived.where(~in_time)
     pending = _staged_lines(spark, work_dir, last_judged, before).unionByName(fresh)
     if flush:
         ready = pending
     else:
         latest = pending.agg(F.max("batch_id")).first()[0]
-        if latest is None:
+        if latest is None and late.isEmpty():
             return False
         ready = pending.where(F.col("batch_id") < F.lit(latest))
     if flush and ready.isEmpty():
@@ -78,6 +80,7 @@ def _judge(spark: SparkSession, store_dir: str, work_dir: str, new_lines: DataFr
     result = import_catalog(ready, product, category)
     base = f"{work_dir.rstrip('/')}/staged/batch_id={batch_id}/attempt={attempt}"
     fresh.withColumnRenamed("batch_id", "upload_id").write.partitionBy("upload_id").mode("errorifexists").parquet(base)
+    write_batch_output(late.withColumnRenamed("batch_id", "upload_id"), work_dir, "late_lines", batch_id, attempt)
     write_batch_output(result.verdicts.withColumnRenamed("batch_id", "upload_id"), work_dir, "verdicts",
                        batch_id, attempt)
     write_batch_output(result.products.select("id", "name", "price"), work_dir, "product", batch_id, attempt)
@@ -112,6 +115,12 @@ def run_catalog_stream(spark: SparkSession, store_dir: str, work_dir: str, lines
     return work_dir
 
 
+def late_upload_lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Lines (batch_id, line_no, value) that arrived after their upload was judged, to be uploaded anew."""
+    df = read_batch_outputs(spark, work_dir, "late_lines", LATE_LINES)
+    return df.drop("batch_id").withColumnRenamed("upload_id", "batch_id")
+
+
 def catalog_stream_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:
     """Committed per-upload verdicts of a catalog stream's work folder."""
     df = read_batch_outputs(spark, work_dir, "verdicts", VERDICTS)

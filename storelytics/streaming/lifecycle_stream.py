@@ -289,6 +289,16 @@ def run_lifecycle_stream(spark: SparkSession, store_dir: str, work_dir: str, esc
     return out
 
 
+def late_commands(commands: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Commands of a drained log that the stream passed over, once each.
+
+    The stream applies an order's commands by rising ``seq``.  One that arrives
+    after a later command of its order gets no verdict there, and is told from a
+    repeated delivery by having none at all.
+    """
+    return commands.join(verdicts.select("seq"), "seq", "left_anti").dropDuplicates(["seq"])
+
+
 def final_state_from_verdicts(state: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Orders' status, courier, escrow state and courier wallet after the streamed commands."""
     latest = (verdicts.where(F.col("error").isNull() & F.col("order_id").isNotNull())

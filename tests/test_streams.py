@@ -84,6 +84,35 @@ def test_commands_without_order_each_get_a_verdict(spark, scratch_dir):
     assert sorted(r.seq for r in spark.read.parquet(out).select("seq").collect()) == list(range(first, first + 500))
 
 
+def test_late_commands_are_told_from_repeats(spark, scratch_dir):
+    """Commands 1 and 5 of an order, then 3, 6 and a repeat of 5; made up for the test."""
+    store, logs = sf_dir("sf0.001"), os.path.join(scratch_dir, "logs")
+    template = read_table(spark, store, "order_commands").where("order_id is not null").limit(1)
+    for seqs in ([1, 5], [3, 5, 6]):
+        rows = template.drop("seq").crossJoin(spark.createDataFrame([(s,) for s in seqs], "seq long"))
+        rows.select(template.columns).coalesce(1).write.mode("append").parquet(os.path.join(logs, "order_commands.parquet"))
+        out = lifecycle_stream.run_lifecycle_stream(spark, store, os.path.join(scratch_dir, "work"), commands_dir=logs)
+    verdicts = spark.read.parquet(out)
+    assert sorted(r.seq for r in verdicts.collect()) == [1, 5, 6]
+    late = lifecycle_stream.late_commands(read_table(spark, logs, "order_commands"), verdicts)
+    assert [r.seq for r in late.collect()] == [3]
+
+
+def test_late_upload_lines_are_kept(spark, scratch_dir):
+    """Uploads a and b, then c with one more line of a, then only a late line; made up for the test."""
+    store, logs, work = sf_dir("sf0.001"), os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "work")
+    for lines in ([("a", 0, "new,first thing,1"), ("b", 0, "new,second thing,2")],
+                  [("c", 0, "new,third thing,3"), ("a", 1, "new,late thing,0")], [("a", 2, "new,later thing,4")]):
+        spark.createDataFrame(lines, catalog_stream.LINES).coalesce(1).write.mode("append").parquet(
+            os.path.join(logs, "catalog_lines.parquet"))
+        catalog_stream.run_catalog_stream(spark, store, work, lines_dir=logs, flush=False)
+    catalog_stream.run_catalog_stream(spark, store, work, lines_dir=logs)
+    verdicts = catalog_stream.catalog_stream_verdicts(spark, work).collect()
+    assert sorted((r.batch_id, r.accepted, r.products) for r in verdicts) == [("a", True, 1), ("b", True, 1), ("c", True, 1)]
+    late = catalog_stream.late_upload_lines(spark, work).collect()
+    assert sorted(map(tuple, late)) == [("a", 1, "new,late thing,0"), ("a", 2, "new,later thing,4")]
+
+
 def test_placement_stream_equals_batch(spark, scratch_dir):
     store = sf_dir(STORE)
     paths = split_log(spark, store, "order_requests", os.path.join(scratch_dir, "split"), "seq", 4)

@@ -31,8 +31,8 @@ from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, tex
 
 # 32 bands of 4 minima: a pair at similarity 0.75 shares no band once in 200,000 cases.
 BANDS, ROWS = 32, 4
-# Share of equal minima from which a pair is compared in full: four standard
-# deviations below 0.75 for 128 minima.
+# Share of equal minima from which a pair is compared in full: over four standard
+# deviations below what a similarity of 0.75 gives for 128 minima of 4 bits.
 PROMISING = 0.6
 # Members in one block of a large group.
 BLOCK = 1000
@@ -40,14 +40,18 @@ BLOCK = 1000
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sizes, classes, minima = [], [], []
+        sizes, classes, minima, briefs = [], [], [], []
         for text in batch["text"]:
             shingles = shingle_set(text)
             sizes.append(len(shingles))
             classes.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-            # 16 bits of each minimum tell them apart; 4 of them are a band's key.
-            minima.append(signature(shingles, BANDS * ROWS).astype(np.uint16).tobytes())
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "class": classes, "minima": minima})
+            # 16 bits of each minimum make up the bands' keys; 4 bits are enough to compare signatures.
+            minimum = signature(shingles, BANDS * ROWS).astype(np.uint16)
+            minima.append(minimum.tobytes())
+            low = (minimum & 15).astype(np.uint8)
+            briefs.append((low[::2] << 4 | low[1::2]).tobytes())
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "class": classes, "minima": minima,
+                            "brief": briefs})
 
 
 def _shingle_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,17 +63,18 @@ def _block(col: str, blocks: str) -> Column:
     return F.pmod(F.xxhash64(col), F.col(blocks)).cast("int")
 
 
-def _bucket_blocks(members: DataFrame) -> DataFrame:
-    """One row per bucket, or per pair of blocks of a large one, listing its members."""
-    sizes = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"),
-                                               F.countDistinct("component").alias("components"))
-    sizes = sizes.where("components > 1").select(
-        "band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, ["band", "key"]).withColumn("mine", _block("id", "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = dealt.withColumn("other", other)
-    return (dealt.groupBy("band", "key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
-            .agg(F.collect_list(F.struct("id", "component", "minima")).alias("members")))
+def _bucket_blocks(members: DataFrame, briefs: DataFrame) -> DataFrame:
+    """One row per bucket, or per pair of blocks of a large one, listing its members.
+
+    ``members`` has ``key, id, component`` and ``n``, the size of the bucket.
+    """
+    dealt = (members.join(briefs, "id")
+             .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+             .withColumn("mine", _block("id", "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (dealt.groupBy("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
+            .agg(F.collect_list(F.struct("id", "component", "brief")).alias("members"))
+            .select("members"))
 
 
 def _resembling(minima: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -78,8 +83,9 @@ def _resembling(minima: np.ndarray, one: np.ndarray) -> np.ndarray:
 
 def _members(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = sorted(rows, key=lambda r: r["id"])
+    packed = np.frombuffer(b"".join(r["brief"] for r in rows), np.uint8).reshape(len(rows), -1)
     return (np.array([r["id"] for r in rows]), np.array([r["component"] for r in rows]),
-            np.frombuffer(b"".join(r["minima"] for r in rows), np.uint16).reshape(len(rows), -1))
+            np.hstack((packed >> 4, packed & 15)))
 
 
 def _propose_centres(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,29 +173,32 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     prepare_workers(spark)
     texts = texts_of(docs)
     sketches = keep_table(texts.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, class binary, minima binary"), "sketches")
+        _sketch, "doc_id long, n_shingles long, class binary, minima binary, brief binary"), "sketches")
     known = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy("class").agg(F.min("doc_id").alias("id"), F.first("minima").alias("minima"))
+    classes = keep_table(known.groupBy("class").agg(
+        F.min("doc_id").alias("id"), F.first("minima").alias("minima"), F.first("brief").alias("brief")), "classes")
+    briefs = classes.select("id", "brief")
     width = 2 * ROWS
-    keyed = classes.select("id", F.posexplode(F.array(
-        *(F.substring("minima", 1 + width * k, width) for k in range(BANDS)))).alias("band", "key"))
-    shared = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    buckets = keep_table(keyed.join(shared, ["band", "key"]), "buckets")
-    candidates = buckets.select("id").distinct()
-    minima = classes.select("id", "minima").join(candidates, "id")
-    members = keep_table(buckets.join(minima, "id"), "members")
+    keyed = classes.select("id", F.explode(F.array(
+        *(F.xxhash64(F.lit(k), F.substring("minima", 1 + width * k, width)) for k in range(BANDS)))).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = keep_table(keyed.join(shared, "key"), "buckets")
+    candidates = keep_table(buckets.select("id").distinct(), "candidates")
     sets = keep_table(texts.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id")
                       .mapInPandas(_shingle_bytes, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
 
     alone = candidates.withColumn("component", F.col("id"))
-    proposed = _bucket_blocks(members.withColumn("component", F.col("id"))).select("members").mapInPandas(
+    proposed = _bucket_blocks(buckets.withColumn("component", F.col("id")), briefs).mapInPandas(
         _propose_centres, "id long, component long").distinct()
     links = keep_table(_confirm(keep_table(proposed, "proposed"), alone, sets, percent), "links")
 
     found = connected_components(links)
     component = F.coalesce("component", "id").alias("component")
     labelled = keep_table(candidates.join(found, "id", "left").select("id", component), "components")
-    proposed = _bucket_blocks(members.join(labelled, "id")).select("members").mapInPandas(
+    members = buckets.join(labelled, "id")
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.where("low < high").select("key")
+    proposed = _bucket_blocks(members.join(mixed, "key"), briefs).mapInPandas(
         _propose_components, "id long, component long").distinct()
     more = _confirm(keep_table(proposed, "proposed"), labelled, sets, percent)
     found = connected_components(links.union(more))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from storelytics.jobs import accounts, catalog, lifecycle, orders, reports, streams
+from storelytics.jobs import accounts, catalog, lifecycle, operations, orders, reports, streams
 from storelytics.session import build_session
 
 JOBS = {
@@ -63,6 +63,11 @@ JOBS = {
     "wallet_ledger": lifecycle.wallet_ledger,
     "escrow_consistency_check": lifecycle.escrow_consistency_check,
     "orphan_customer_orders": lifecycle.orphan_customer_orders,
+    "daily_sales": operations.daily_sales,
+    "courier_workload": operations.courier_workload,
+    "customer_retention": operations.customer_retention,
+    "order_price_audit": operations.order_price_audit,
+    "courier_delivery_times": operations.courier_delivery_times,
     "required_field_check": accounts.required_field_check,
     "registration_validation": accounts.registration_validation,
     "account_registration": accounts.account_registration,

@@ -40,8 +40,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where(~F.col("kept"))).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Every row is a document of its own, also where rows repeat or lack a ``doc_id``.
+    """
+    # Written out, so that every later scan finds the same key on a row.
+    rows = keep_table(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+    judged = near_dedup.near_duplicates(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    doc_id = F.col("row.doc_id")
+    first = (rows.select("key", F.struct(doc_id.isNull(), doc_id, "key").alias("place"))
+             .join(judged.select(F.col("doc_id").alias("key"), "component_id"), "key")
+             .groupBy("component_id").agg(F.min("place").alias("first")))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,12 +16,6 @@ from storelytics.llm.units import read_ranks
 TOXIC_FROM = 0.3
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is rejected."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
-
-
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, if it has that column, as long as the edited text."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
@@ -31,7 +25,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on the folder's labels, does not reject."""
     model = toxicity.train(toxicity.labelled_texts(docs, read_corpus(spark, folder, "labels")))
-    return _without(docs, toxicity.score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
+    return toxicity.drop_toxic_texts(docs, model, TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

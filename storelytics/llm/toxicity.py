@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,24 +145,27 @@ class _WordWeights(dict):
         return value
 
 
+def _judge(text: str, bias: float, of_word: _WordWeights) -> tuple[float, str | None]:
+    """The score of a text and its likeliest sentence."""
+    clean, most, sentence = 1.0, -1.0, None
+    for part in sentences(text):
+        # A clue counts once in a sentence, as in training.
+        words = {w for w in part.split() if of_word[w]}
+        z = bias + (sum(of_word.weights.get(c, 0.0) for c in {c for w in words for c in clues(w)}) if words else 0.0)
+        p = 1 / (1 + np.exp(-z))
+        clean *= 1 - p
+        if p > most:
+            most, sentence = p, part
+    return 1 - clean, sentence
+
+
 def _scorer(bias: float, weights: dict[str, float]):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of_word = _WordWeights(weights)
         for batch in batches:
-            scores, worst = [], []
-            for text in batch["text"]:
-                clean, most, sentence = 1.0, -1.0, None
-                for part in sentences(text):
-                    # A clue counts once in a sentence, as in training.
-                    words = {w for w in part.split() if of_word[w]}
-                    z = bias + (sum(weights.get(c, 0.0) for c in {c for w in words for c in clues(w)}) if words else 0.0)
-                    p = 1 / (1 + np.exp(-z))
-                    clean *= 1 - p
-                    if p > most:
-                        most, sentence = p, part
-                scores.append(1 - clean)
-                worst.append(sentence)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "worst_sentence": worst})
+            judged = [_judge(text, bias, of_word) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [score for score, _ in judged],
+                                "worst_sentence": [sentence for _, sentence in judged]})
     return score
 
 
@@ -177,6 +181,21 @@ def score_toxicity(docs: DataFrame, model: tuple[float, dict[str, float]]) -> Da
     return texts_of(docs).mapInPandas(_scorer(*model), "doc_id long, score double, worst_sentence string")
 
 
+def drop_toxic_texts(docs: DataFrame, model: tuple[float, dict[str, float]], threshold: float) -> DataFrame:
+    """``docs`` with all its columns, without the rows whose text scores ``threshold`` or more."""
+    bias, weights = model
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_word = _WordWeights(weights)
+        for batch in batches:
+            yield batch.filter(pa.array([_judge(text or "", bias, of_word)[0] < threshold
+                                         for text in batch.column(place).to_pylist()], pa.bool_()))
+
+    prepare_workers(docs.sparkSession)
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of all documents, whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -2,8 +2,10 @@
 
 A document is toxic when at least one of its sentences is.  Every sentence gets
 a probability from its words, and noisy-or combines them: the document is clean
-only if every sentence is.  Training fits the sentence model through that
-combination to document labels, so the model also tells which sentences offend.
+only if every sentence is.  What a sentence without any clue would get counts
+once for the whole document, so length alone makes no text toxic.  Training fits
+the sentence model through that combination to document labels, so the model
+also tells which sentences offend.
 """
 
 from __future__ import annotations
@@ -81,12 +83,14 @@ def fit_noisy_or(toxic: np.ndarray, n_sentences: np.ndarray, doc: np.ndarray, si
     """Bias and clue weights that maximise the documents' noisy-or likelihood.
 
     ``doc`` and ``sizes`` have the document and the number of clues of each
-    sentence with any, ``clue`` their clues one after the other; all other
-    sentences count with the bias alone.  ``start`` has the clues' first
-    weights, and ``pull`` holds rare clues near them.
+    sentence with any, ``clue`` their clues one after the other.  The bias
+    counts once for a document with sentences, however many, and a sentence with
+    clues adds what they raise it by.  ``start`` has the clues' first weights,
+    and ``pull`` holds rare clues near them.
     """
     sentence = np.repeat(np.arange(len(doc)), sizes)
-    plain = n_sentences - np.bincount(doc, minlength=len(toxic))
+    # Each sentence with clues brings the bias along; all but one of these are taken out again.
+    plain = (n_sentences > 0) - np.bincount(doc, minlength=len(toxic))
     theta = np.r_[-6.0, start]
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
@@ -147,16 +151,19 @@ class _WordWeights(dict):
 
 def _judge(text: str, bias: float, of_word: _WordWeights) -> tuple[float, str | None]:
     """The score of a text and its likeliest sentence."""
-    clean, most, sentence = 1.0, -1.0, None
-    for part in sentences(text):
-        # A clue counts once in a sentence, as in training.
-        words = {w for w in part.split() if of_word[w]}
-        z = bias + (sum(of_word.weights.get(c, 0.0) for c in {c for w in words for c in clues(w)}) if words else 0.0)
-        p = 1 / (1 + np.exp(-z))
-        clean *= 1 - p
-        if p > most:
-            most, sentence = p, part
-    return 1 - clean, sentence
+    parts = sentences(text)
+    if not parts:
+        return 0.0, None
+    base = np.logaddexp(0, bias)
+    clean, most, sentence = -base, 0.0, parts[0]
+    for part in parts:
+        if words := {w for w in part.split() if of_word[w]}:
+            # A clue counts once in a sentence, as in training.
+            raised = sum(of_word.weights.get(c, 0.0) for c in {c for w in words for c in clues(w)})
+            clean -= np.logaddexp(0, bias + raised) - base
+            if raised > most:
+                most, sentence = raised, part
+    return float(-np.expm1(clean)), sentence
 
 
 def _scorer(bias: float, weights: dict[str, float]):

@@ -22,7 +22,7 @@ from storelytics.llm.tables import edit_texts, keep_table, prepare_workers, read
 
 MIN_WORDS = 50
 
-WINDOWS = "fingerprint long, place long, window long, doc long, size long, first long, last long"
+WINDOWS = "fingerprint long, place long, window long, doc long, version long, first long, last long"
 
 
 def windows(text: str, min_words: int) -> set[tuple[int, int, int, int, int]]:
@@ -52,8 +52,8 @@ def windows(text: str, min_words: int) -> set[tuple[int, int, int, int, int]]:
 def _find_windows(min_words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(fingerprint, place, window, doc, size, first, last)
-                    for doc, size, text in zip(batch["doc"], batch["size"], batch["text"])
+            rows = [(fingerprint, place, window, doc, version, first, last)
+                    for doc, version, text in zip(batch["doc"], batch["version"], batch["text"])
                     for fingerprint, place, window, first, last in windows(text, min_words)]
             yield pd.DataFrame(rows, columns=[column.split()[0] for column in WINDOWS.split(", ")], dtype="int64")
     return run
@@ -70,26 +70,27 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     A line goes when it lies in a run of lines with ``min_words`` words or more
     that also stands earlier: in a document with a smaller ``doc_id``, or further
     up in the same one.  The first copy always stays, and so does every shorter
-    repeat.  Null and empty texts stay as they are.  Rows that repeat a ``doc_id`` with
-    equal text count as one document and rows without one come first.  An empty
-    table gives an empty result.
+    repeat.  Null and empty texts stay as they are.  Rows without a
+    ``doc_id`` come first.  Different texts that share or lack a ``doc_id`` are
+    documents of their own, in a fixed order; equal ones count as one document.
+    An empty table gives an empty result.
     """
     prepare_workers(docs.sparkSession)
     texts = texts_of(docs).withColumns(text_keys())
-    found = keep_table(texts.select("doc", "size", "text").mapInPandas(_find_windows(min_words), WINDOWS), "windows")
-    spot = F.struct("doc", "size", "place")
+    found = keep_table(texts.select("doc", "version", "text").mapInPandas(_find_windows(min_words), WINDOWS), "windows")
+    spot = F.struct("doc", "version", "place")
     shared = (found.groupBy("fingerprint").agg(F.min(spot).alias("least"), F.max(spot).alias("most"))
               .where("least < most").select("fingerprint"))
-    candidates = found.join(shared, "fingerprint").select("window", "doc", "size", "first", "last")
-    where = F.struct("doc", "size", "first", "last")
+    candidates = found.join(shared, "fingerprint").select("window", "doc", "version", "first", "last")
+    where = F.struct("doc", "version", "first", "last")
     origins = (candidates.groupBy("window").agg(F.min(where).alias("origin"), F.max(where).alias("latest"))
                .where("origin < latest").select("window", "origin"))
     # Within one document a repeat may overlap its first copy, which stays whole.
-    same = (F.col("doc") == F.col("origin.doc")) & (F.col("size") == F.col("origin.size"))
+    same = (F.col("doc") == F.col("origin.doc")) & (F.col("version") == F.col("origin.version"))
     first = F.when(same, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
     runs = (candidates.join(origins, "window").where(where > F.col("origin"))
-            .select("doc", "size", first.alias("first"), "last").where("first <= last").distinct()
-            .groupBy("doc", "size").agg(F.collect_list(F.struct("first", "last")).alias("marks")))
+            .select("doc", "version", first.alias("first"), "last").where("first <= last").distinct()
+            .groupBy("doc", "version").agg(F.collect_list(F.struct("first", "last")).alias("marks")))
     return edit_texts(docs, runs, _delete_lines)
 
 

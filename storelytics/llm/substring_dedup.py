@@ -28,8 +28,8 @@ TRIGGER_BYTES = 32
 # Start positions parsed at once, and dictionary bytes sorted at once.
 PIECE_BYTES, SORTED_BYTES = 1 << 19, 1 << 21
 
-PHRASES = "dealt long, phrase long, doc long, size long, begin long, stop long, known boolean"
-PLACES = "anchor long, doc long, size long, begin long, stop long, known boolean"
+PHRASES = "dealt long, phrase long, doc long, version long, begin long, stop long, known boolean"
+PLACES = "anchor long, doc long, version long, begin long, stop long, known boolean"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,13 +82,13 @@ def _parse_documents(match: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc"], batch["text"]):
+            for doc, version, text in zip(batch["doc"], batch["version"], batch["text"]):
                 data = text.encode("utf-8", "surrogatepass")
-                rows += [(*phrase, doc, len(data)) for phrase in parse(data, match)]
+                rows += [(*phrase, doc, version) for phrase in parse(data, match)]
             if not rows:
                 continue
-            anchor, phrase, begin, stop, doc, size = zip(*rows)
-            out = pd.DataFrame({"dealt": _signed(anchor), "phrase": _signed(phrase), "doc": doc, "size": size,
+            anchor, phrase, begin, stop, doc, version = zip(*rows)
+            out = pd.DataFrame({"dealt": _signed(anchor), "phrase": _signed(phrase), "doc": doc, "version": version,
                                 "begin": begin, "stop": stop})
             # Of copies within the batch one goes to be compared; the others are known to be
             # repeated and go anywhere, so a frequent passage does not fill one partition.
@@ -107,7 +107,7 @@ def _compare_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = pd.concat(parts, ignore_index=True)
     rows["anchor"] = 0
     spare = rows["phrase"] == 0
-    yield rows.loc[spare, ["anchor", "doc", "size", "begin", "stop", "known"]]
+    yield rows.loc[spare, ["anchor", "doc", "version", "begin", "stop", "known"]]
     rows = rows[~spare].sort_values(["dealt", "phrase"], ignore_index=True)
     anchor, phrase = rows["dealt"].to_numpy(), rows["phrase"].to_numpy()
     new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
@@ -118,7 +118,7 @@ def _compare_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # One copy of each phrase joins the dictionary when its anchor has several phrases.
     entry = new_phrase & (phrases > 1)
     rows["anchor"] = np.where(entry, np.where(anchor == 0, 1, anchor), 0)
-    yield rows.loc[rows["known"] | entry, ["anchor", "doc", "size", "begin", "stop", "known"]]
+    yield rows.loc[rows["known"] | entry, ["anchor", "doc", "version", "begin", "stop", "known"]]
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
@@ -165,16 +165,16 @@ def _search_dictionary(match: int):
         one_anchor = rows[0][0] == rows[-1][0]
         search = _repeated_in_turn if one_anchor and sum(map(len, phrases)) > SORTED_BYTES else _repeated_starts
         out = []
-        for (_, doc, size, begin, _), found in zip(rows, search(phrases, match)):
+        for (_, doc, version, begin, _), found in zip(rows, search(phrases, match)):
             edges = np.flatnonzero(np.diff(np.r_[0, found.astype(np.int8), 0]))
-            out += [(doc, size, begin + a, begin + b) for a, b in edges.reshape(-1, 2).tolist()]
-        return pd.DataFrame(out, columns=["doc", "size", "begin", "stop"], dtype="int64")
+            out += [(doc, version, begin + a, begin + b) for a, b in edges.reshape(-1, 2).tolist()]
+        return pd.DataFrame(out, columns=["doc", "version", "begin", "stop"], dtype="int64")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by anchor; whole anchors are searched together, up to a size."""
         held, size, group = [], 0, 0  # group: where the last anchor's rows begin
         for batch in batches:
-            for row in batch[["anchor", "doc", "size", "begin", "bytes"]].itertuples(index=False, name=None):
+            for row in batch[["anchor", "doc", "version", "begin", "bytes"]].itertuples(index=False, name=None):
                 if held and row[0] != held[-1][0]:
                     if size > SORTED_BYTES:
                         if group:
@@ -221,7 +221,7 @@ def _cut(match: int):
 
 
 def repeated_starts(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
-    """``doc, size, marks`` of the documents that hold repeated strings.
+    """``doc, version, marks`` of the documents that hold repeated strings.
 
     ``marks`` lists spans of start positions, in bytes: every string of ``match``
     bytes that starts in one also starts anywhere else, in another document or
@@ -230,19 +230,19 @@ def repeated_starts(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     if match < TRIGGER_BYTES + 8:
         raise ValueError(f"match must be at least {TRIGGER_BYTES + 8} bytes")
     prepare_workers(docs.sparkSession)
-    texts = texts_of(docs).withColumns(text_keys()).select("doc", "size", "text")
-    places = keep_table(texts.select("doc", "text").mapInPandas(_parse_documents(match), PHRASES)
+    texts = texts_of(docs).withColumns(text_keys()).select("doc", "version", "text")
+    places = keep_table(texts.mapInPandas(_parse_documents(match), PHRASES)
                         .repartition("dealt").mapInPandas(_compare_phrases, PLACES), "places")
     entries = places.where("anchor != 0").drop("known")
-    dictionary = (entries.join(texts, ["doc", "size"]).select(
-        "anchor", "doc", "size", "begin",
+    # Rows with equal keys hold equal texts, of which one is enough.
+    dictionary = (entries.join(texts.dropDuplicates(["doc", "version"]), ["doc", "version"]).select(
+        "anchor", "doc", "version", "begin",
         F.substring(F.col("text").cast("binary"), F.col("begin").cast("int") + 1,
-                    (F.col("stop") - F.col("begin")).cast("int") + match - 1).alias("bytes"))
-        .dropDuplicates(["anchor", "doc", "size", "begin"]))
+                    (F.col("stop") - F.col("begin")).cast("int") + match - 1).alias("bytes")))
     found = (dictionary.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(_search_dictionary(match), "doc long, size long, begin long, stop long"))
-    return (places.where("known").select("doc", "size", "begin", "stop").union(found)
-            .groupBy("doc", "size").agg(F.collect_list(F.struct("begin", "stop")).alias("marks")))
+             .mapInPandas(_search_dictionary(match), "doc long, version long, begin long, stop long"))
+    return (places.where("known").select("doc", "version", "begin", "stop").union(found)
+            .groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "stop")).alias("marks")))
 
 
 def cut_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
@@ -255,7 +255,7 @@ def cut_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     table gives an empty result.
     """
     texts = texts_of(docs).withColumns(text_keys())
-    return (texts.join(repeated_starts(docs, match), ["doc", "size"], "left").select("doc_id", "text", "marks")
+    return (texts.join(repeated_starts(docs, match), ["doc", "version"], "left").select("doc_id", "text", "marks")
             .mapInPandas(_cut(match), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -36,18 +36,19 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_keys(doc_id: str = "doc_id", text: str = "text") -> dict[str, Column]:
-    """``doc`` and ``size``, which tell documents apart.
+    """``doc`` and ``version``, which tell documents apart.
 
-    A null id gets a number of its own, and the size tells texts under a repeated id apart.
+    A null id gets a number of its own, and the version, a hash of the whole
+    text, tells texts under a repeated or missing id apart.
     """
     return {"doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)).cast("long")),
-            "size": F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("long")}
+            "version": F.xxhash64(F.coalesce(F.col(text), F.lit("")))}
 
 
 def edit_texts(docs: DataFrame, marks: DataFrame, edit: Callable[[str, list[tuple[int, int]]], str]) -> DataFrame:
     """``docs`` with all its columns, where marked texts are replaced by ``edit(text, marks)``.
 
-    ``marks`` has ``doc, size`` and ``marks``, a list of pairs of positions.
+    ``marks`` has ``doc, version`` and ``marks``, a list of pairs of positions.
     """
     names = docs.columns
     place = names.index("text")
@@ -64,7 +65,7 @@ def edit_texts(docs: DataFrame, marks: DataFrame, edit: Callable[[str, list[tupl
     prepare_workers(docs.sparkSession)
     # One column holds the whole row, so no name can clash.
     rows = docs.select(F.struct("*").alias("row")).withColumns(text_keys("row.doc_id", "row.text"))
-    return rows.join(marks, ["doc", "size"], "left").select("row", "marks").mapInArrow(run, docs.schema)
+    return rows.join(marks, ["doc", "version"], "left").select("row", "marks").mapInArrow(run, docs.schema)
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -70,8 +70,8 @@ def test_frequent_copies_take_the_other_way(spark):
     assert got.where("group_size = 333 and keep_id = 1").count() == 333
 
 
-def test_substrings_equal_brute_force(docs, rows):
-    match, counts = 200, Counter()
+def cut_by_brute_force(rows, match=200):
+    counts = Counter()
     for _, text in rows:
         data = (text or "").encode()
         counts.update(data[i:i + match] for i in range(len(data) - match + 1))
@@ -84,12 +84,37 @@ def test_substrings_equal_brute_force(docs, rows):
                 gone[i:i + match] = b"\1" * match
         spans = sum(1 for i, g in enumerate(gone) if g and not (i and gone[i - 1]))
         expected[doc_id, len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g)] += 1
-    got = substring_dedup.cut_repeats(docs, match).collect()
-    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == expected
-    edited = substring_dedup.remove_repeats(docs, match)
+    return expected
+
+
+def cut_by_operator(docs):
+    return Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+                   for r in substring_dedup.cut_repeats(docs).collect())
+
+
+def test_substrings_equal_brute_force(docs, rows):
+    assert cut_by_operator(docs) == cut_by_brute_force(rows)
+    edited = substring_dedup.remove_repeats(docs)
     assert edited.columns == docs.columns and edited.count() == len(rows)
 
 
+def test_texts_of_equal_length_without_own_id(spark):
+    """Only the shared passage goes, though all texts are equally long and share or lack their ids."""
+    rng = random.Random(6)
+    line = words(rng, 300)[:400]
+    rows = []
+    for k in range(24):
+        own = [words(rng, 300)[:400] for _ in range(3)]
+        rows.append((None if k % 3 else 5, "\n".join([*own[:k % 4], line, *own[k % 4:]])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert cut_by_operator(docs) == cut_by_brute_force(rows)
+    got = Counter((r.doc_id, r.text) for r in line_dedup.delete_repeated_lines(docs).collect())
+    whole = [row for row in rows if row in got]
+    assert len(whole) == 1 and whole[0][0] is None
+    assert got == Counter(row if row in whole else (row[0], "\n".join(p for p in row[1].split("\n") if p != line))
+                          for row in rows)
+
+
 def test_large_anchor_is_searched_in_turn(monkeypatch):
     rng = random.Random(1)
     shared = words(rng, 80).encode()[:230]

@@ -11,13 +11,12 @@ every phrase, carries what was found back to the documents.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelytics.llm.tables import edit_texts, keep_table, prepare_workers, read_corpus, text_keys, texts_of
@@ -30,6 +29,7 @@ PIECE_BYTES, SORTED_BYTES = 1 << 19, 1 << 21
 
 PHRASES = "dealt long, phrase long, doc long, version long, begin long, stop long, known boolean"
 PLACES = "anchor long, doc long, version long, begin long, stop long, known boolean"
+STRINGS = "anchor long, string long, doc long, version long, begin long, stop long, known boolean"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -146,26 +146,11 @@ def _repeated_starts(phrases: list[bytes], match: int) -> list[np.ndarray]:
     return [times[s] > 1 for s in starts]
 
 
-def _repeated_in_turn(phrases: list[bytes], match: int) -> list[np.ndarray]:
-    """The same for an anchor with too many phrases to sort at once: one share of the strings at a time."""
-    found = [np.zeros(len(p) - match + 1, bool) for p in phrases]
-    shares = sum(map(len, phrases)) // SORTED_BYTES + 1
-    for share in range(shares):
-        chosen = [(k, i) for k, p in enumerate(phrases) for i in range(len(p) - match + 1)
-                  if xxhash.xxh32_intdigest(p[i:i + match]) % shares == share]
-        times = Counter(phrases[k][i:i + match] for k, i in chosen)
-        for k, i in chosen:
-            found[k][i] = times[phrases[k][i:i + match]] > 1
-    return found
-
-
 def _search_dictionary(match: int):
     def spans(rows: list[tuple]) -> pd.DataFrame:
         phrases = [row[4] for row in rows]
-        one_anchor = rows[0][0] == rows[-1][0]
-        search = _repeated_in_turn if one_anchor and sum(map(len, phrases)) > SORTED_BYTES else _repeated_starts
         out = []
-        for (_, doc, version, begin, _), found in zip(rows, search(phrases, match)):
+        for (_, doc, version, begin, _), found in zip(rows, _repeated_starts(phrases, match)):
             edges = np.flatnonzero(np.diff(np.r_[0, found.astype(np.int8), 0]))
             out += [(doc, version, begin + a, begin + b) for a, b in edges.reshape(-1, 2).tolist()]
         return pd.DataFrame(out, columns=["doc", "version", "begin", "stop"], dtype="int64")
@@ -191,6 +176,40 @@ def _search_dictionary(match: int):
     return run
 
 
+def _single_strings(match: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The strings of the phrases one by one, each with its hash.
+
+        Of copies within the batch one goes to be compared; the others are known to be
+        repeated and go anywhere, as spans, so a frequent string does not fill one partition.
+        """
+        for batch in batches:
+            n = batch["bytes"].str.len().to_numpy(np.int64) - match + 1
+            phrase = np.repeat(np.arange(len(batch)), n)
+            out = batch[["anchor", "doc", "version", "begin"]].iloc[phrase].reset_index(drop=True)
+            out["begin"] += np.arange(len(out)) - np.repeat(np.cumsum(n) - n, n)
+            out["stop"] = out["begin"] + 1
+            out["string"] = _signed([xxhash.xxh3_64_intdigest(p[i:i + match])
+                                     for p, starts in zip(batch["bytes"], n) for i in range(starts)])
+            out["known"] = out.duplicated(["anchor", "string"], keep=False)
+            spare = out.duplicated(["anchor", "string"]).to_numpy()
+            yield out[~spare]
+            goes_on = spare[1:] & spare[:-1] & (phrase[1:] == phrase[:-1])
+            spans = out[spare & ~np.r_[False, goes_on]].copy()
+            spans["stop"] = out["stop"].to_numpy()[spare & ~np.r_[goes_on, False]]
+            spans["anchor"], spans["string"] = spans["version"], spans["begin"]
+            yield spans
+    return run
+
+
+def _repeated_in_large(dictionary: DataFrame, match: int) -> DataFrame:
+    """Repeated strings of anchors with too many phrases for one task: counted by hash, all over the cluster."""
+    strings = dictionary.mapInPandas(_single_strings(match), STRINGS)
+    times = F.count(F.lit(1)).over(Window.partitionBy("anchor", "string"))
+    return (strings.withColumn("times", times).where("known or times > 1")
+            .select("doc", "version", "begin", "stop"))
+
+
 def _runs(spans: list[tuple[int, int]], match: int) -> list[list[int]]:
     """Maximal runs of bytes covered by the strings that start in the spans."""
     runs: list[list[int]] = []
@@ -235,12 +254,24 @@ def repeated_starts(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
                         .repartition("dealt").mapInPandas(_compare_phrases, PLACES), "places")
     entries = places.where("anchor != 0").drop("known")
     # Rows with equal keys hold equal texts, of which one is enough.
-    dictionary = (entries.join(texts.dropDuplicates(["doc", "version"]), ["doc", "version"]).select(
-        "anchor", "doc", "version", "begin",
-        F.substring(F.col("text").cast("binary"), F.col("begin").cast("int") + 1,
-                    (F.col("stop") - F.col("begin")).cast("int") + match - 1).alias("bytes")))
-    found = (dictionary.repartition("anchor").sortWithinPartitions("anchor")
+    distinct = texts.dropDuplicates(["doc", "version"])
+
+    def dictionary(entries: DataFrame) -> DataFrame:
+        return entries.join(distinct, ["doc", "version"]).select(
+            "anchor", "doc", "version", "begin",
+            F.substring(F.col("text").cast("binary"), F.col("begin").cast("int") + 1,
+                        (F.col("stop") - F.col("begin")).cast("int") + match - 1).alias("bytes"))
+
+    # Few, as each has so many bytes.
+    large = keep_table(entries.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("begin") + match - 1).alias("bytes"))
+                       .where(F.col("bytes") > SORTED_BYTES).select("anchor"), "large-anchors")
+    some_large = not large.isEmpty()
+    small = entries.join(F.broadcast(large), "anchor", "left_anti") if some_large else entries
+    found = (dictionary(small).repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_search_dictionary(match), "doc long, version long, begin long, stop long"))
+    if some_large:
+        found = found.union(_repeated_in_large(
+            dictionary(entries.join(F.broadcast(large), "anchor", "left_semi")), match))
     return (places.where("known").select("doc", "version", "begin", "stop").union(found)
             .groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "stop")).alias("marks")))
 

@@ -115,13 +115,25 @@ def test_texts_of_equal_length_without_own_id(spark):
                           for row in rows)
 
 
-def test_large_anchor_is_searched_in_turn(monkeypatch):
+def test_no_task_holds_a_large_anchor(spark, monkeypatch):
+    """Documents that share a passage between texts of their own, where all anchors above 1000 bytes are large."""
     rng = random.Random(1)
-    shared = words(rng, 80).encode()[:230]
-    phrases = [words(rng, 5).encode() + shared[rng.randrange(20):] + words(rng, 5).encode() for _ in range(30)]
-    whole = substring_dedup._repeated_starts(phrases, 200)
+    passage = words(rng, 200)
+    rows = [(k, words(rng, 60) + passage[rng.randrange(20):] + words(rng, 60)) for k in range(40)]
+    search = substring_dedup._search_dictionary
+
+    def watched(match):
+        def run(batches):
+            held = list(batches)
+            for batch in held:
+                assert batch["bytes"].str.len().groupby(batch["anchor"]).sum().max() <= 1000
+            yield from search(match)(held)
+        return run
+
     monkeypatch.setattr(substring_dedup, "SORTED_BYTES", 1000)
-    assert all((a == b).all() for a, b in zip(whole, substring_dedup._repeated_in_turn(phrases, 200)))
+    monkeypatch.setattr(substring_dedup, "_search_dictionary", watched)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert cut_by_operator(docs) == cut_by_brute_force(rows)
 
 
 def test_later_line_runs_go(spark):

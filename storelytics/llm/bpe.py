@@ -4,7 +4,8 @@ Blocks of neighbouring documents send their distinct words out by word hash.
 There each word is encoded once, whatever number of blocks asked for it, and
 its ids go back to those blocks, which put them in the order of the text.  Words
 travel as compressed lists, so the shuffle grows with the distinct words of the
-blocks and not with every occurrence.
+blocks and not with every occurrence.  Blocks are cut from the rows as they come,
+whatever their ids, and none exceeds a fixed size unless a single text does.
 """
 
 from __future__ import annotations
@@ -17,34 +18,58 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelytics.llm.tables import prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
 from storelytics.llm.units import read_ranks, unit_encoder, units
 
-# Documents with neighbouring ids that are put together in one place.  Sparse ids only make smaller blocks.
-BLOCK_DOCUMENTS = 2048
+# Neighbouring documents that are put together in one place, at most, and the length of their texts.
+BLOCK_DOCUMENTS, BLOCK_CHARACTERS = 2048, 1 << 24
 # Stands between words; no UTF-8 text holds it.
 _BETWEEN = b"\xff"
 # Lists and texts are compressed well, as they are all that the shuffle carries.
 _LEVEL = 9
 
 
+def _pack_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks of documents under keys of their own; together texts compress better than one by one."""
+    pack = zstandard.ZstdCompressor(_LEVEL).compress
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        begins, length = [0], 0
+        for k, n in enumerate(batch["text"].str.len().tolist()):
+            if k - begins[-1] == BLOCK_DOCUMENTS or (k > begins[-1] and length + n > BLOCK_CHARACTERS):
+                begins.append(k)
+                length = 0
+            length += n
+        rows = []
+        for begin, end in zip(begins, [*begins[1:], len(batch)]):
+            docs = batch.iloc[begin:end]
+            rows.append((block, pack(pickle.dumps((docs["doc_id"].tolist(), docs["text"].tolist())))))
+            block += 1
+        yield pd.DataFrame(rows, columns=["block", "documents"])
+
+
+def _word_lists(texts: list[str], buckets: int) -> dict[int, list[str]]:
+    """The distinct words of a block by word hash, in a fixed order."""
+    lists: dict[int, list[str]] = {}
+    for word in sorted(set().union(*map(units, texts))):
+        lists.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
+    return lists
+
+
 def _ask(buckets: int):
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The distinct words of each block, in lists by word hash."""
-        pack = zstandard.ZstdCompressor(_LEVEL).compress
+        """The word lists of each block."""
+        pack, unpack = zstandard.ZstdCompressor(_LEVEL).compress, zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            rows = []
-            for block, texts in batch.groupby("block")["text"]:
-                lists: dict[int, list[bytes]] = {}
-                for word in sorted(set().union(*map(units, texts))):
-                    word = word.encode()
-                    lists.setdefault(zlib.crc32(word) % buckets, []).append(word)
-                rows += [(block, bucket, pack(_BETWEEN.join(words))) for bucket, words in lists.items()]
-            yield pd.DataFrame(rows, columns=["block", "bucket", "words"])
+            for block, packed in zip(batch["block"], batch["documents"]):
+                rows = [(block, bucket, pack(_BETWEEN.join(word.encode() for word in words)))
+                        for bucket, words in _word_lists(pickle.loads(unpack(packed))[1], buckets).items()]
+                yield pd.DataFrame(rows, columns=["block", "bucket", "words"])
     return ask
 
 
@@ -63,35 +88,24 @@ def _answer(ranks: dict[bytes, int]):
                         known[word] = np.array(encode(word.decode()), "<i4").tobytes()
                 ids = [known[word] for word in words]
                 answers.append(pack(np.array([len(i) for i in ids], "<i4").tobytes() + b"".join(ids)))
-            yield pd.DataFrame({"block": batch["block"], "words": batch["words"], "ids": answers})
+            yield pd.DataFrame({"block": batch["block"], "bucket": batch["bucket"], "ids": answers})
     return answer
 
 
-def _pack_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The documents of each block together, as they compress better than one by one."""
-    pack = zstandard.ZstdCompressor(_LEVEL).compress
-    for batch in batches:
-        rows = [(block, pack(pickle.dumps((docs["doc_id"].tolist(), docs["text"].tolist()))))
-                for block, docs in batch.groupby("block")]
-        yield pd.DataFrame(rows, columns=["block", "documents"])
-
-
-def _assemble(key, docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+def _assemble(buckets: int, docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """The ids of each document of a block, in the order of its words."""
     unpack = zstandard.ZstdDecompressor().decompress
+    doc_ids, texts = pickle.loads(unpack(docs["documents"].iloc[0]))
+    lists = _word_lists(texts, buckets)
     known: dict[str, bytes] = {}
-    for words, packed in zip(answers["words"], answers["ids"]):
-        words, ids = unpack(words).split(_BETWEEN), unpack(packed)
+    for bucket, packed in zip(answers["bucket"], answers["ids"]):
+        words, ids = lists[bucket], unpack(packed)
         stops = 4 * len(words) + np.cumsum(np.frombuffer(ids, "<i4", len(words)))
         start = 4 * len(words)
         for word, stop in zip(words, stops.tolist()):
-            known[word.decode()] = ids[start:stop]
+            known[word] = ids[start:stop]
             start = stop
-    doc_ids, coded = [], []
-    for packed in docs["documents"]:
-        some_ids, texts = pickle.loads(unpack(packed))
-        doc_ids += some_ids
-        coded += [np.frombuffer(b"".join(map(known.__getitem__, units(text))), "<i4") for text in texts]
+    coded = [np.frombuffer(b"".join(map(known.__getitem__, units(text))), "<i4") for text in texts]
     return pd.DataFrame({"doc_id": doc_ids, "ids": coded})
 
 
@@ -104,13 +118,15 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    block = F.coalesce(F.floor(F.col("doc_id") / BLOCK_DOCUMENTS), F.lit(-1)).cast("long").alias("block")
-    texts = texts_of(docs).select("*", block)
-    asked = texts.mapInPandas(_ask(buckets), "block long, bucket int, words binary").repartition(buckets, "bucket")
-    answers = asked.mapInPandas(_answer(ranks), "block long, words binary, ids binary")
-    packed = texts.mapInPandas(_pack_documents, "block long, documents binary")
-    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        _assemble, "doc_id long, ids array<int>")
+    # Written out, so that words and documents of a block meet under the same key.
+    blocks = keep_table(texts_of(docs).mapInPandas(_pack_blocks, "block long, documents binary"), "blocks")
+    asked = blocks.mapInPandas(_ask(buckets), "block long, bucket int, words binary").repartition(buckets, "bucket")
+    answers = asked.mapInPandas(_answer(ranks), "block long, bucket int, ids binary")
+
+    def assemble(key, documents: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
+        return _assemble(buckets, documents, answered)
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(assemble, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

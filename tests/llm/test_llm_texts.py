@@ -1,11 +1,13 @@
 """Corpus operators against brute force on small texts made up for the tests."""
 
 import hashlib
+import pickle
 import random
 from collections import Counter
 
 import pytest
 import tiktoken
+import zstandard
 from pyspark.sql import functions as F
 
 from storelytics.llm import bpe, exact_dedup, html_text, line_dedup, near_dedup, packing, quality_rules, substring_dedup
@@ -197,6 +199,23 @@ def test_bpe_round_trip(docs, rows):
         (i, tuple(encode(t or "")), (t or "").encode()) for i, t in rows)
 
 
+def test_documents_without_ids_make_bounded_blocks(spark, monkeypatch):
+    assemble = bpe._assemble
+
+    def watched(first, docs, answers):
+        unpack = zstandard.ZstdDecompressor().decompress
+        assert sum(len(pickle.loads(unpack(packed))[1]) for packed in docs["documents"]) <= 2048
+        return assemble(first, docs, answers)
+
+    monkeypatch.setattr(bpe, "_assemble", watched)
+    docs = spark.range(5000, numPartitions=1).select(
+        F.when(F.col("id") % 3 == 0, 7).cast("long").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    ranks = read_ranks()
+    got = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).collect()
+    assert Counter((r.doc_id, bytes(r.decoded)) for r in got) == Counter(
+        (7 if k % 3 == 0 else None, f"text {k}".encode()) for k in range(5000))
+
+
 def test_units_cut_between_pre_tokens():
     rng = random.Random(2)
     for _ in range(3000):

@@ -4,7 +4,7 @@ A window is a shortest run of lines with at least ``min_words`` words.  The leas
 line hash of each window is its fingerprint, so any repeated run of that many
 words leaves the same fingerprint in all its places.  Fingerprints that stand in
 one place only rule their windows out; the others are joined on the whole window.
-A match then grows both ways, window by window, for as long as the lines agree.
+The repeated windows of a match overlap or touch, so together they cover all of it.
 """
 
 from __future__ import annotations

@@ -32,7 +32,7 @@ SPACE = "▁"
 # Words longer than this are cut, and merged by a queue if they stay longer.
 LONG_WORD = 48
 # Words whose ids a worker keeps, and text that is encoded together.
-_WORDS_KEPT, _TOGETHER = 500_000, 1 << 24
+_WORDS_KEPT, _TOGETHER = 300_000, 1 << 21
 _NONE = np.iinfo(np.int64).max
 
 

@@ -41,27 +41,24 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Uses of each term and documents with it by language and source; a row without a term marks each group."""
     groups: dict[tuple, tuple[Counter, Counter]] = {}
 
-    def counted() -> pa.RecordBatch:
-        rows = [(lang, source, None, 0, 0) for lang, source in groups]
-        rows += [(lang, source, term.decode("utf-8", "surrogatepass"), n, documents[term])
-                 for (lang, source), (uses, documents) in groups.items() for term, n in uses.items()]
-        columns = zip(*rows)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in
-             zip(columns, (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()))],
-            ["lang", "source", "term", "uses", "documents"])
+    def counted() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (uses, documents) in groups.items():
+            terms = [None, *(term.decode("utf-8", "surrogatepass") for term in uses)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), pa.array(terms, pa.string()),
+                 pa.array([0, *uses.values()], pa.int64()), pa.array([0, *map(documents.get, uses)], pa.int64())],
+                ["lang", "source", "term", "uses", "documents"])
+        groups.clear()
 
     for batch in batches:
-        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
+        for k, (lang, source, text) in enumerate(zip(*(column.to_pylist() for column in batch.columns)), 1):
             uses, documents = groups.setdefault((lang, source), (Counter(), Counter()))
             terms = terms_of(text)
             uses.update(terms)
             documents.update(set(terms))
-        if sum(len(uses) for uses, _ in groups.values()) > _ENTRIES:
-            yield counted()
-            groups.clear()
-    if groups:
-        yield counted()
+            if k % 256 == 0 and sum(len(uses) for uses, _ in groups.values()) > _ENTRIES:
+                yield from counted()
+    yield from counted()
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:

@@ -3,16 +3,16 @@
 1. Every document becomes its distinct 5-word shingles, and these a signature
    of minima under universal hash functions.  Documents with equal sets form
    one class, which goes on as a single member.
-2. Members that agree on a band of the signature share a bucket.  Inside a
-   bucket each member is proposed to the first centre its signature resembles,
-   so proposals grow with the members, not with their pairs.
-3. Proposals are confirmed on the full sets; confirmed links give components.
-4. Buckets that still hold several components are searched once more.  Each
-   member whose signature resembles one of another component is compared with
-   all of that component's sets, so no link is lost to the choice of centres.
-
-Large buckets and components are dealt out as a grid of blocks, so one task
-never holds a whole hot group.
+2. Members that agree on a band of the signature share a bucket.  The first and
+   the last member of a bucket are its centres.  Each member is compared with the few centres
+   that its signature resembles most; links that the full sets confirm give components.
+3. Members of buckets that still hold several components meet once more, on the
+   rarest shingles of their sets.  Two similar sets, read from the rarest shingle on, have
+   one in common before a quarter of the larger and a seventh of the smaller set is over.  Sets
+   that differ by more have nothing but shingles of their own there, so texts just below the threshold
+   do not meet, however many there are.  Who meets another component is compared with its sets.
+
+Large components are dealt out as a grid of blocks, so one task never holds a whole hot group.
 """
 
 from __future__ import annotations
@@ -22,114 +22,54 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelytics.llm.components import connected_components
 from storelytics.llm.shingles import shingle_set, signature
-from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import keep_table, map_rows, prepare_workers, read_corpus, text_keys, texts_of
 
 # 32 bands of 4 minima: a pair at similarity 0.75 shares no band once in 200,000 cases.
 BANDS, ROWS = 32, 4
-# Share of equal minima from which a pair is compared in full: over four standard
-# deviations below what a similarity of 0.75 gives for 128 minima of 4 bits.
-PROMISING = 0.6
-# Members in one block of a large group.
+# Share of equal minima from which a member is compared with a centre in full, and with how many at most.
+PROMISING, CENTRES = 0.6, 3
+# Members in one block of a large component.
 BLOCK = 1000
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sizes, classes, minima, briefs = [], [], [], []
+        sizes, classes, minima = [], [], []
         for text in batch["text"]:
             shingles = shingle_set(text)
             sizes.append(len(shingles))
             classes.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-            # 16 bits of each minimum make up the bands' keys; 4 bits are enough to compare signatures.
-            minimum = signature(shingles, BANDS * ROWS).astype(np.uint16)
-            minima.append(minimum.tobytes())
-            low = (minimum & 15).astype(np.uint8)
-            briefs.append((low[::2] << 4 | low[1::2]).tobytes())
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "class": classes, "minima": minima,
-                            "brief": briefs})
+            # 16 bits of each minimum make up the bands' keys.
+            minima.append(signature(shingles, BANDS * ROWS).astype(np.uint16).tobytes())
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "version": batch["version"], "n_shingles": sizes,
+                            "class": classes, "minima": minima})
 
 
-def _shingle_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch["doc_id"], "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
+        # Sorted as signed numbers, which is what Spark has.
+        yield pd.DataFrame({"id": batch["id"], "shingles": [np.sort(shingle_set(t).view(np.int64)) for t in batch["text"]]})
 
 
 def _block(col: str, blocks: str) -> Column:
     return F.pmod(F.xxhash64(col), F.col(blocks)).cast("int")
 
 
-def _bucket_blocks(members: DataFrame, briefs: DataFrame) -> DataFrame:
-    """One row per bucket, or per pair of blocks of a large one, listing its members.
-
-    ``members`` has ``key, id, component`` and ``n``, the size of the bucket.
-    """
-    dealt = (members.join(briefs, "id")
-             .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-             .withColumn("mine", _block("id", "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (dealt.groupBy("key", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
-            .agg(F.collect_list(F.struct("id", "component", "brief")).alias("members"))
-            .select("members"))
-
-
-def _resembling(minima: np.ndarray, one: np.ndarray) -> np.ndarray:
-    return (minima == one).mean(axis=1) >= PROMISING
-
-
-def _members(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = sorted(rows, key=lambda r: r["id"])
-    packed = np.frombuffer(b"".join(r["brief"] for r in rows), np.uint8).reshape(len(rows), -1)
-    return (np.array([r["id"] for r in rows]), np.array([r["component"] for r in rows]),
-            np.hstack((packed >> 4, packed & 15)))
-
-
-def _propose_centres(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each member with the first centre of its bucket that it resembles."""
-    for batch in batches:
-        found = set()
-        for rows in batch["members"]:
-            ids, _, minima = _members(rows)
-            left = np.arange(len(ids))
-            while len(left) > 1:
-                centre, left = left[0], left[1:]
-                near = _resembling(minima[left], minima[centre])
-                found.update((int(i), int(ids[centre])) for i in ids[left[near]])
-                left = left[~near]
-        yield pd.DataFrame(sorted(found), columns=["id", "component"], dtype="int64")
-
-
-def _propose_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each member with the other components of its bucket that it resembles."""
-    for batch in batches:
-        found = set()
-        for rows in batch["members"]:
-            ids, component, minima = _members(rows)
-            names, which, size = np.unique(component, return_inverse=True, return_counts=True)
-            # The members of smaller components are compared with larger ones.
-            rank = np.argsort(np.argsort(-size, kind="stable"))[which]
-            for i in range(len(ids)):
-                others = np.flatnonzero(rank < rank[i])
-                near = others[_resembling(minima[others], minima[i])]
-                found.update((int(ids[i]), int(c)) for c in np.unique(component[near]))
-        yield pd.DataFrame(sorted(found), columns=["id", "component"], dtype="int64")
-
-
 def _linked(percent: int):
     def compare(key, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         """The asked documents that are similar enough to a held one, with that one."""
         links = []
         if len(asked) and len(held):
-            sets = [np.frombuffer(s, np.uint64) for s in held["shingles"]]
+            sets = held["shingles"].to_list()
             sizes = np.array([len(s) for s in sets])
             starts = np.r_[0, np.cumsum(sizes)[:-1]]
             everything, ids = np.concatenate(sets), held["id"].to_numpy()
-            for one, raw in zip(asked["id"], asked["shingles"]):
-                mine = np.frombuffer(raw, np.uint64)
+            for one, mine in zip(asked["id"], asked["shingles"]):
                 at = np.minimum(np.searchsorted(mine, everything), len(mine) - 1)
                 common = np.add.reduceat((mine[at] == everything).astype(np.int64), starts)
                 similar = (100 * common >= percent * (len(mine) + sizes - common)) & (ids != one)
@@ -158,6 +98,55 @@ def _confirm(proposed: DataFrame, components: DataFrame, sets: DataFrame, percen
         _linked(percent), "a long, b long")
 
 
+def _resembling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Members whose signature resembles that of their centre, with the share of equal minima."""
+    for batch in batches:
+        member, centre = (np.frombuffer(b"".join(batch[name]), np.uint16).reshape(-1, BANDS * ROWS)
+                          for name in ("minima", "centre_minima"))
+        share = (member == centre).mean(axis=1)
+        yield pd.DataFrame({"id": batch["id"], "component": batch["centre"], "share": share})[share >= PROMISING]
+
+
+def _likeliest_centres(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each member with the centres of its buckets that it resembles most: ``id, component``."""
+    minima = classes.select("id", "minima")
+    pairs = (buckets.select("id", F.explode(F.array("low", "high")).alias("centre")).where("id != centre").distinct()
+             .join(minima, "id").join(minima.toDF("centre", "centre_minima"), "centre"))
+    near = pairs.mapInPandas(_resembling, "id long, component long, share double")
+    # A member has two centres in each of its buckets at most.
+    best = F.slice(F.sort_array(F.collect_list(F.struct("share", "component")), asc=False), 1, CENTRES)
+    return near.groupBy("id").agg(best.alias("best")).select("id", F.explode("best.component").alias("component"))
+
+
+def _early_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, id, first`` where a member may meet one of another component.
+
+    ``members`` has ``id`` and ``component``.  All sets are read in one order, the
+    shingles that fewest members have first.  ``first`` marks those early enough for the smaller of two sets.
+    """
+    rows = sets.join(members, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = (rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), (F.min("component") < F.max("component")).alias("mixed"))
+              .where("times > 1"))
+    own = Window.partitionBy("id")
+    # Shingles that nobody else has come first, so counting them is enough.
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("times", "shingle")) - 1
+    return (rows.join(shared, "shingle").withColumn("place", place)
+            .where(F.col("mixed") & (100 * F.col("place") <= (100 - percent) * F.col("n")))
+            .select("shingle", "id", ((100 + percent) * F.col("place") <= (100 - percent) * F.col("n")).alias("first")))
+
+
+def _meetings(early: DataFrame, labelled: DataFrame, largest_only: bool) -> DataFrame:
+    """``id, component``: members, and the larger components that they meet on an early shingle, or only the largest."""
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    rows = early.join(labelled.join(sizes, "component").select("id", F.struct("members", "component").alias("of")), "id")
+    held = rows.groupBy("shingle", F.col("of").alias("other")).agg(F.max("first").alias("other_first"))
+    if largest_only:
+        held = held.groupBy("shingle").agg(F.max("other").alias("other"), F.max("other_first").alias("other_first"))
+    met = rows.join(held, "shingle").where("of < other and (first or other_first)")
+    met = met.groupBy("id").agg(F.max("other").alias("other")) if largest_only else met.select("id", "other").distinct()
+    return met.select("id", F.col("other.component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -165,49 +154,55 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     at least ``percent`` percent of their union; a component is everything
     reachable over links, named by its smallest ``doc_id``, whose document is
     the one kept.  Texts without words have no shingles, link with nothing and
-    are kept.  Rows that repeat a ``doc_id`` share that document's component;
-    rows without a ``doc_id`` get no component and are kept.  An empty table
-    gives an empty result.
+    are kept.  Rows that repeat or lack a ``doc_id`` are documents of their own; a
+    component in which no row has one has no name, and all of its rows are kept.
+    Other columns have no effect.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    texts = texts_of(docs)
-    sketches = keep_table(texts.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, class binary, minima binary, brief binary"), "sketches")
-    known = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = keep_table(known.groupBy("class").agg(
-        F.min("doc_id").alias("id"), F.first("minima").alias("minima"), F.first("brief").alias("brief")), "classes")
-    briefs = classes.select("id", "brief")
+    prepare_workers(docs.sparkSession)
+    texts = texts_of(docs).withColumns(text_keys())
+    sketches = keep_table(map_rows(texts.select("doc_id", "version", "text"), _sketch,
+                                   "doc_id long, version long, n_shingles long, class binary, minima binary"), "sketches")
+    # The text that stands for a class is found again by its id and its hash.
+    sample = F.min(F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")).alias("doc"), "version"))
+    classes = keep_table(
+        sketches.where("n_shingles > 0").groupBy("class")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("minima").alias("minima"), sample.alias("sample"))
+        .select(F.monotonically_increasing_id().alias("id"), "class", "doc_id", "minima", "sample.doc", "sample.version"), "classes")
     width = 2 * ROWS
     keyed = classes.select("id", F.explode(F.array(
         *(F.xxhash64(F.lit(k), F.substring("minima", 1 + width * k, width)) for k in range(BANDS)))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = keep_table(keyed.join(shared, "key"), "buckets")
+    centres = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    buckets = keep_table(keyed.join(centres, "key"), "buckets")
     candidates = keep_table(buckets.select("id").distinct(), "candidates")
-    sets = keep_table(texts.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id")
-                      .mapInPandas(_shingle_bytes, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
+    chosen = classes.select("id", "doc", "version").join(candidates, "id")
+    sets = keep_table(texts.join(chosen, ["doc", "version"]).select("id", "text")
+                      .mapInPandas(_shingles, "id long, shingles array<long>").dropDuplicates(["id"]), "shingles")
+
+    proposed = keep_table(_likeliest_centres(buckets, classes), "proposed")
+    alone = proposed.select("component").distinct().withColumn("id", F.col("component"))
+    links = keep_table(_confirm(proposed, alone, sets, percent), "links")
 
-    alone = candidates.withColumn("component", F.col("id"))
-    proposed = _bucket_blocks(buckets.withColumn("component", F.col("id")), briefs).mapInPandas(
-        _propose_centres, "id long, component long").distinct()
-    links = keep_table(_confirm(keep_table(proposed, "proposed"), alone, sets, percent), "links")
+    def label(links: DataFrame) -> DataFrame:
+        return keep_table(candidates.join(connected_components(links), "id", "left").select(
+            "id", F.coalesce("component", "id").alias("component")), "components")
 
-    found = connected_components(links)
-    component = F.coalesce("component", "id").alias("component")
-    labelled = keep_table(candidates.join(found, "id", "left").select("id", component), "components")
+    labelled = label(links)
     members = buckets.join(labelled, "id")
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where("low < high").select("key")
-    proposed = _bucket_blocks(members.join(mixed, "key"), briefs).mapInPandas(
-        _propose_components, "id long, component long").distinct()
-    more = _confirm(keep_table(proposed, "proposed"), labelled, sets, percent)
-    found = connected_components(links.union(more))
-
-    same_class = classes.select("class", "id").join(found, "id", "left").select("class", component)
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = keep_table(members.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct(), "apart")
+    early = keep_table(_early_shingles(apart, sets, percent), "early-shingles")
+    # Parts of large components find together first, so that nobody is compared with each of them.
+    for largest_only in (True, False):
+        proposed = keep_table(_meetings(early, labelled, largest_only), "meetings")
+        labelled = label(labelled.union(_confirm(proposed, labelled, sets, percent)))
+
+    named = classes.join(labelled, "id", "left").select("class", "doc_id", F.coalesce("component", "id").alias("component"))
+    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    same_class = named.join(names, "component").select("class", "component_id")
     return (sketches.join(same_class, "class", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

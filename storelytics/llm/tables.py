@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelytics.session import fresh_work_dir, ship_package
 from storelytics.sources.tables import table_path
@@ -35,6 +37,20 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_rows(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str,
+             id_col: str = "doc_id") -> DataFrame:
+    """``df.mapInPandas(function, schema)``, where ``id_col`` travels as text.
+
+    Pandas turns whole numbers into floats where one of them is null, and floats
+    cannot tell large ids apart.
+    """
+    fields = [T.StructField(f.name, T.StringType() if f.name == id_col else f.dataType)
+              for f in T.StructType.fromDDL(schema)]
+    kind = T.StructType.fromDDL(schema)[id_col].dataType
+    return (df.withColumn(id_col, F.col(id_col).cast("string")).mapInPandas(function, T.StructType(fields))
+            .withColumn(id_col, F.col(id_col).cast(kind)))
+
+
 def text_keys(doc_id: str = "doc_id", text: str = "text") -> dict[str, Column]:
     """``doc`` and ``version``, which tell documents apart.
 

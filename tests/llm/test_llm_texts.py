@@ -10,7 +10,8 @@ import tiktoken
 import zstandard
 from pyspark.sql import functions as F
 
-from storelytics.llm import bpe, exact_dedup, html_text, line_dedup, near_dedup, packing, quality_rules, substring_dedup
+from storelytics.llm import bpe, exact_dedup, html_text, line_dedup, near_dedup, packing, quality_model, quality_rules
+from storelytics.llm import substring_dedup, toxicity
 from storelytics.llm.shingles import jaccard_at_least, shingle_set
 from storelytics.llm.units import SPLIT_PATTERN, pre_tokens, read_ranks, units
 
@@ -191,6 +192,42 @@ def test_blocks_of_large_buckets(docs, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == whole
 
 
+def test_texts_just_below_the_threshold_do_not_meet(spark, monkeypatch):
+    """Each text shares 84 % of its shingles with a common one, so any two are about 72 % alike."""
+    rng = random.Random(6)
+    common, written = words(rng, 400, "abcdefghijklmnop").split(" "), {}
+    keep = near_dedup.keep_table
+    monkeypatch.setattr(near_dedup, "keep_table", lambda df, name: written.setdefault(name, []).append(keep(df, name)) or
+                        written[name][-1])
+    texts = [" ".join(common + [f"own{k}x{j}" for j in range(76)]) for k in range(300)]
+    texts += [texts[0] + " end", texts[299] + " more words"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(df).collect()}
+    assert got == {**{k: k for k in range(300)}, 300: 0, 301: 299}
+    assert sum(table.count() for table in written["meetings"]) <= 4
+
+
+def test_texts_that_share_an_id_keep_their_links(spark):
+    rng = random.Random(8)
+    one, two, three = (words(rng, 80) for _ in range(3))
+    rows = [(7, one), (7, two), (8, one + " end"), (9, two + " end"), (None, three), (None, three + " end"), (None, three)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in got) == Counter(
+        [(7, 7, True)] * 2 + [(8, 7, False), (9, 7, False)] + [(None, None, True)] * 3)
+
+
+def test_ids_beyond_floats_stay_exact_beside_a_null(spark):
+    big = (1 << 60) + 1
+    df = spark.createDataFrame([(big, "one text"), (None, "another text")], "doc_id long, text string").coalesce(1)
+    pages = df.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"))
+    ranks = read_ranks()
+    for result in (near_dedup.near_duplicates(df), quality_rules.judge_quality(df), packing.pack_documents(df, ranks),
+                   bpe.encode_documents(df, ranks), exact_dedup.exact_duplicates(df), substring_dedup.cut_repeats(df),
+                   line_dedup.delete_repeated_lines(df), quality_model.score_quality(quality_model.measure(df), {}),
+                   toxicity.score_toxicity(df, (-8.0, {})), html_text.extract_pages(pages)):
+        assert {row[0] for row in result.collect()} == {big, None}
+
+
 def test_bpe_round_trip(docs, rows):
     ranks = read_ranks()
     encode = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary

@@ -17,17 +17,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import prepare_workers, read_corpus, texts_of
 from storelytics.llm.units import read_ranks, unit_encoder, units
 
 # Neighbouring documents that are put together in one place, at most, and the length of their texts.
 BLOCK_DOCUMENTS, BLOCK_CHARACTERS = 2048, 1 << 24
+# Words whose ids a task keeps for the next block that asks.
+WORDS_KEPT = 500_000
 # Stands between words; no UTF-8 text holds it.
 _BETWEEN = b"\xff"
 # Lists and texts are compressed well, as they are all that the shuffle carries.
@@ -37,7 +40,7 @@ _LEVEL = 9
 def _pack_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Blocks of documents under keys of their own; together texts compress better than one by one."""
     pack = zstandard.ZstdCompressor(_LEVEL).compress
-    block = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
         begins, length = [0], 0
         for k, n in enumerate(batch["text"].str.len().tolist()):
@@ -48,8 +51,10 @@ def _pack_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for begin, end in zip(begins, [*begins[1:], len(batch)]):
             docs = batch.iloc[begin:end]
-            rows.append((block, pack(pickle.dumps((docs["doc_id"].tolist(), docs["text"].tolist())))))
-            block += 1
+            packed = pack(pickle.dumps((docs["doc_id"].tolist(), docs["text"].tolist())))
+            # The key depends on the content: should a lost task deal its rows differently, no answer can go astray.
+            rows.append((xxhash.xxh3_64_intdigest(packed, number) - (1 << 63), packed))
+            number += 1
         yield pd.DataFrame(rows, columns=["block", "documents"])
 
 
@@ -83,6 +88,8 @@ def _answer(ranks: dict[bytes, int]):
             answers = []
             for packed in batch["words"]:
                 words = unpack(packed).split(_BETWEEN)
+                if len(known) > WORDS_KEPT:
+                    known.clear()
                 for word in words:
                     if word not in known:
                         known[word] = np.array(encode(word.decode()), "<i4").tobytes()
@@ -118,15 +125,17 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Written out, so that words and documents of a block meet under the same key.
-    blocks = keep_table(texts_of(docs).mapInPandas(_pack_blocks, "block long, documents binary"), "blocks")
+    # Dealt once: the search for words and the final step read the same shuffled blocks.
+    texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
+    blocks = texts.mapInPandas(_pack_blocks, "block long, documents binary").repartition(buckets, "block")
     asked = blocks.mapInPandas(_ask(buckets), "block long, bucket int, words binary").repartition(buckets, "bucket")
     answers = asked.mapInPandas(_answer(ranks), "block long, bucket int, ids binary")
 
     def assemble(key, documents: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         return _assemble(buckets, documents, answered)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(assemble, "doc_id long, ids array<int>")
+    coded = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(assemble, "doc_id string, ids array<int>")
+    return coded.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

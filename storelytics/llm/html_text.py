@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.llm.tables import prepare_workers, read_corpus
+from storelytics.llm.tables import map_rows, prepare_workers, read_corpus
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -32,7 +32,6 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 # Elements without an end tag.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that can hold a whole part of a page; others need not be closed properly.
 CONTAINERS = frozenset("article aside body dialog div dl fieldset figure footer form header html main menu nav ol "
                        "section table ul".split())
@@ -183,8 +182,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     pages like any other.
     """
     prepare_workers(pages.sparkSession)
-    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInPandas(
-        _extract, "page_id long, url string, text string, n_chars long")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    return map_rows(rows, _extract, "page_id long, url string, text string, n_chars long", "page_id")
 
 
 def main_text_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import keep_table, map_rows, prepare_workers, read_corpus, texts_of
 from storelytics.llm.units import UnitIds, read_ranks, units
 from storelytics.operators.ids import assign_increasing_ids
 
@@ -175,14 +175,14 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], capacity: int = SEQ
     ``doc_id`` are packed like any other.  An empty table gives an empty result.
     """
     prepare_workers(docs.sparkSession)
-    pieces = keep_table(texts_of(docs).mapInPandas(_piece_maker(ranks, capacity), PIECES), "pieces")
+    pieces = keep_table(map_rows(texts_of(docs), _piece_maker(ranks, capacity), PIECES), "pieces")
     # At most one row per possible length.
     lengths = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     placed = f"{PIECES}, sequence_id long, offset long"
     if not lengths:
         return docs.sparkSession.createDataFrame([], placed)
     ranked = assign_increasing_ids(pieces, ["length", "doc_id", "piece"], 0, "position")
-    return ranked.mapInPandas(_placer(plan_sequences(lengths, capacity), lengths), placed)
+    return map_rows(ranked, _placer(plan_sequences(lengths, capacity), lengths), placed)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelytics.llm.quality_rules import Page
-from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import keep_table, map_rows, prepare_workers, read_corpus, texts_of
 
 SHRINKAGE = 0.2
 # Smallest variance a statistic has in a class: a class of equal texts must not exclude all others.
@@ -54,7 +54,7 @@ def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``statistics`` of every document; a null text counts as empty."""
     prepare_workers(docs.sparkSession)
-    return texts_of(docs).mapInPandas(_measure, "doc_id long, statistics array<double>")
+    return map_rows(texts_of(docs), _measure, "doc_id long, statistics array<double>")
 
 
 def _moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,7 +121,7 @@ def score_quality(measured: DataFrame, model: dict[int, Gaussian]) -> DataFrame:
     gives every document that class, one that saw none gives 0.5.
     """
     prepare_workers(measured.sparkSession)
-    return measured.mapInPandas(_scorer(model), "doc_id long, score double")
+    return map_rows(measured, _scorer(model), "doc_id long, score double")
 
 
 def held_out(doc_id: Column) -> Column:

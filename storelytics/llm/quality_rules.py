@@ -16,7 +16,7 @@ from functools import cached_property
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from storelytics.llm.tables import prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import map_rows, prepare_workers, read_corpus, texts_of
 
 SYMBOLS = "#*$%&|<>"
 ASCII_SPACE = " \t\n\r\v\f"
@@ -130,7 +130,7 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: i
     prepare_workers(docs.sparkSession)
     texts = texts_of(docs)
     sample = [row["text"] for row in texts.select("text").limit(SAMPLE_DOCUMENTS).collect()]
-    return texts.mapInPandas(_judge(order_rules(rules, sample), min_words, max_repeated_percent), SCHEMA)
+    return map_rows(texts, _judge(order_rules(rules, sample), min_words, max_repeated_percent), SCHEMA)
 
 
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelytics.llm.tables import edit_texts, keep_table, prepare_workers, read_corpus, text_keys, texts_of
+from storelytics.llm.tables import edit_texts, keep_table, map_rows, prepare_workers, read_corpus, text_keys, texts_of
 
 MATCH_BYTES = 200
 # Bytes that the rolling hash covers.
@@ -286,8 +286,8 @@ def cut_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     table gives an empty result.
     """
     texts = texts_of(docs).withColumns(text_keys())
-    return (texts.join(repeated_starts(docs, match), ["doc", "version"], "left").select("doc_id", "text", "marks")
-            .mapInPandas(_cut(match), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    marked = texts.join(repeated_starts(docs, match), ["doc", "version"], "left").select("doc_id", "text", "marks")
+    return map_rows(marked, _cut(match), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def remove_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.llm.tables import keep_table, prepare_workers, read_corpus, texts_of
+from storelytics.llm.tables import keep_table, map_rows, prepare_workers, read_corpus, texts_of
 
-# Labelled documents that the model is fitted on, at most, and clues it weighs, at most.
-TRAINING_DOCUMENTS, CLUES = 40_000, 20_000
+# Labelled documents that the model is fitted on, at most; their number also limits how many clues can be significant.
+TRAINING_DOCUMENTS = 40_000
 # Likelihood ratio from which a clue's lean towards toxic documents is no accident among many thousand clues.
 SIGNIFICANT = 20
 # Times a clue must be more frequent in toxic documents than in all.
@@ -125,7 +125,7 @@ def train(labelled: DataFrame) -> tuple[float, dict[str, float]]:
     counted = (labelled.mapInPandas(_count_clues, "clue string, clean long, toxic long")
                .groupBy("clue").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
                .withColumn("ratio", 2 * F.col("toxic") * F.log(lean)).where(F.col("ratio") > SIGNIFICANT).where(lean > LEANING)
-               .withColumn("odds", odds).orderBy(F.desc("ratio"), "clue").limit(CLUES).collect())
+               .withColumn("odds", odds).orderBy(F.desc("ratio"), "clue").collect())
     chosen = {row["clue"]: k for k, row in enumerate(counted)}
     batches = labelled.mapInPandas(_sentences_with(chosen), ", ".join(f"{name} binary" for name in TRAINING_ARRAYS)).collect()
     arrays = {name: [np.frombuffer(row[name], np.int32) for row in batches] for name in TRAINING_ARRAYS}
@@ -185,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: tuple[float, dict[str, float]]) -> Da
     like any other.
     """
     prepare_workers(docs.sparkSession)
-    return texts_of(docs).mapInPandas(_scorer(*model), "doc_id long, score double, worst_sentence string")
+    return map_rows(texts_of(docs), _scorer(*model), "doc_id long, score double, worst_sentence string")
 
 
 def drop_toxic_texts(docs: DataFrame, model: tuple[float, dict[str, float]], threshold: float) -> DataFrame:

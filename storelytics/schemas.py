@@ -88,6 +88,15 @@ IDENTITY_REQUESTS = T.StructType([
     T.StructField("credential", T.StringType(), True),
 ])
 
+REQUEST_LOG = T.StructType([
+    T.StructField("seq", T.LongType(), False),
+    T.StructField("ts", T.TimestampType(), False),
+    T.StructField("route", T.StringType(), False),
+    T.StructField("actor", T.StringType(), True),
+    T.StructField("roles", T.ArrayType(T.StringType(), True), True),
+    T.StructField("body", T.StringType(), True),
+])
+
 TABLES = {
     "product": PRODUCT,
     "category": CATEGORY,
@@ -100,4 +109,5 @@ TABLES = {
     "order_requests": ORDER_REQUESTS,
     "order_commands": ORDER_COMMANDS,
     "identity_requests": IDENTITY_REQUESTS,
+    "request_log": REQUEST_LOG,
 }

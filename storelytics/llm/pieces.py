@@ -32,7 +32,7 @@ SPACE = "▁"
 # Words longer than this are cut, and merged by a queue if they stay longer.
 LONG_WORD = 48
 # Words whose ids a worker keeps, and text that is encoded together.
-_WORDS_KEPT, _TOGETHER = 300_000, 1 << 21
+_WORDS_KEPT, _TOGETHER = 200_000, 1 << 20
 _NONE = np.iinfo(np.int64).max
 
 
@@ -46,6 +46,19 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def piece_bytes(model: bytes) -> list[bytes]:
+    """The text that each id stands for, in UTF-8; marks stand for nothing."""
+    table = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return [bytes([int(table.id_to_piece(k)[1:-1], 16)]) if table.is_byte(k)
+            else b"" if table.is_control(k) or table.is_unknown(k)
+            else table.id_to_piece(k).replace(SPACE, " ").encode() for k in range(table.get_piece_size())]
+
+
+def decode_ids(ids: np.ndarray, of_piece: list[bytes]) -> str:
+    """The text that the ids stand for, without the added first space."""
+    return b"".join(map(of_piece.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
+
 class PieceEncoder:
     """Ids of texts under a BPE model with byte fallback, an added first space and no other normalisation."""
 
@@ -60,9 +73,7 @@ class PieceEncoder:
         self.byte_ids = {int(names[k][1:-1], 16): k for k in special if table.is_byte(k)}
         if len(self.byte_ids) < 256:
             raise ValueError("the model has no byte fallback")
-        self.bytes_of = [b"" if k in special else name.replace(SPACE, " ").encode() for k, name in enumerate(names)]
-        for byte, k in self.byte_ids.items():
-            self.bytes_of[k] = bytes([byte])
+        self.size = size
 
         # Symbols are pieces and single characters; those that are no piece get numbers above all ids.
         symbols = dict(pieces)
@@ -104,10 +115,6 @@ class PieceEncoder:
         self.known.update(zip(new, self._encode_words(new)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in parts]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that the ids stand for, without the added first space."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
         coded = self._merge_rounds([word if len(word) <= LONG_WORD else "" for word in words])
         for k, word in enumerate(words):
@@ -170,7 +177,7 @@ class PieceEncoder:
 
     def _spell_out(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Characters without a piece as the ids of their bytes."""
-        odd = symbols >= len(self.bytes_of)
+        odd = symbols >= self.size
         if not odd.any():
             return symbols, word
         spelled = [[self.byte_ids[byte] for byte in (self.unmerged.get(s) or chr(s - self.unlisted)).encode()]
@@ -244,9 +251,9 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with the column ``decoded``: the text that its ``ids`` stand for, null without ids."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        of_piece = piece_bytes(model)
         for batch in batches:
-            texts = [encoder.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column("ids")]
+            texts = [decode_ids(ids.values.to_numpy(), of_piece) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from storelytics.jobs import accounts, catalog, lifecycle, operations, orders, reports, streams
+from storelytics.jobs import accounts, catalog, customers, lifecycle, operations, orders, reports, store_load, streams, web_requests
 from storelytics.session import build_session
 
 JOBS = {
@@ -79,6 +79,11 @@ JOBS = {
     "order_placement_stream": streams.order_placement_stream,
     "catalog_upload_stream": streams.catalog_upload_stream,
     "identity_request_stream": streams.identity_request_stream,
+    "store_log_load": store_load.store_log_load,
+    "command_request_import": web_requests.command_request_import,
+    "account_request_import": web_requests.account_request_import,
+    "linked_customers": customers.linked_customers,
+    "also_bought": customers.also_bought,
 }
 
 

@@ -44,10 +44,10 @@ def missing_fields(fields: list[tuple[str, str]]) -> Column:
 
 
 def parse_price(raw: Column) -> Column:
-    """The price as a double, or null when it is not a valid positive number."""
+    """The price as a double, or null when it is not a valid, positive and finite number."""
     number = F.regexp_extract(raw, PRICE_PATTERN, 1)
     value = number.try_cast("double")
-    return F.when(raw.rlike(PRICE_PATTERN) & (value > 0), value)
+    return F.when(raw.rlike(PRICE_PATTERN) & (value > 0) & (value < F.lit(float("inf"))), value)
 
 
 def variant_to_long(v: Column) -> Column:

@@ -117,3 +117,10 @@ def test_csv_parse_matches_python_csv_on_random_lines(spark):
         rows = list(csv.reader([v])) if v else []
         expected = (rows[0][0].split("|"), rows[0][1], rows[0][2]) if len(rows) == 1 and len(rows[0]) == 3 else None
         assert got[i] == expected, v
+
+
+def test_prices_beyond_doubles_are_refused(spark):
+    """The lines are made up for the test."""
+    from storelytics.functions.validation import parse_price
+    raw = spark.createDataFrame([("1e999",), ("1e300",), (" 2.5 ",), ("0",)], "raw string")
+    assert [r[0] for r in raw.select(parse_price(raw["raw"])).collect()] == [None, 1e300, 2.5, None]

@@ -84,6 +84,10 @@ JOBS = {
     "account_request_import": web_requests.account_request_import,
     "linked_customers": customers.linked_customers,
     "also_bought": customers.also_bought,
+    "customer_recommendations": customers.customer_recommendations,
+    "customer_segments": customers.customer_segments,
+    "daily_order_states": operations.daily_order_states,
+    "web_request_replay": web_requests.web_request_replay,
 }
 
 

@@ -65,3 +65,12 @@ def variant_to_long(v: Column) -> Column:
             .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint"))
             .when(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"), F.lit(None).cast("bigint"))
             .otherwise(F.try_variant_get(v, "$", "bigint")))
+
+
+def exceeds_long(v: Column) -> Column:
+    """Whether a JSON value coerces to a whole number above the largest 64-bit one."""
+    kind = F.schema_of_variant(v)
+    digits = F.regexp_extract(F.try_variant_get(v, "$", "string"), INTEGER_TEXT_PATTERN, 1)
+    number = (F.when(kind == "STRING", digits.try_cast("double"))
+              .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double")))
+    return (number >= 2.0 ** 63) & (number < F.lit(float("inf")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelytics.jobs.lifecycle import run_replay
 from storelytics.plans import operations
+from storelytics.plans.lifecycle import lifecycle_state
 from storelytics.sources.tables import load_store, read_table
 
 
@@ -36,3 +37,10 @@ def courier_delivery_times(spark: SparkSession, store_dir: str) -> DataFrame:
     """Hours from pick-up to confirmed delivery per courier, from the replayed command log."""
     return operations.courier_delivery_times(run_replay(spark, store_dir).verdicts,
                                              read_table(spark, store_dir, "order_commands"))
+
+
+def daily_order_states(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Orders and escrow money in each state at the end of each day, from the replayed command log."""
+    state = lifecycle_state(read_table(spark, store_dir, "store_order"), read_table(spark, store_dir, "escrow"))
+    return operations.daily_order_states(state, run_replay(spark, store_dir).verdicts,
+                                         read_table(spark, store_dir, "order_commands"))

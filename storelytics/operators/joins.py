@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Places over which rows without a key are spread.
+SPREAD = 4096
 
 
 def left_join_nullable(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on keys that may be null in ``left``.
 
-    A null key matches nothing, yet a shuffle join still sends every such row
-    to the same partition.  Rows with a null key skip the join and get null
-    right-side columns, so a large share of them cannot pile up in one task.
+    A null key matches nothing, yet a shuffle join sends all such rows to
+    the same partition.  Here a hash of their other values joins in as one more
+    key, so a large share of them cannot pile up in one task, and ``left`` is read once.
     """
-    has_null = None
+    has_null = F.lit(False)
     for k in keys:
-        cond = F.col(k).isNull()
-        has_null = cond if has_null is None else has_null | cond
-    matched = left.where(~has_null).join(right, keys, "left")
-    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name not in keys]
-    unmatched = left.where(has_null).select("*", *fill)
-    return matched.unionByName(unmatched)
+        has_null = has_null | F.col(k).isNull()
+    plain = (T.StringType, T.NumericType, T.TimestampType)
+    values = [f.name for f in left.schema.fields if isinstance(f.dataType, plain)]
+    spread = F.when(has_null, F.pmod(F.xxhash64(*values), F.lit(SPREAD)) + 1).otherwise(0).cast("int")
+    return (left.withColumn("_spread", spread)
+            .join(right.withColumn("_spread", F.lit(0)), [*keys, "_spread"], "left").drop("_spread"))

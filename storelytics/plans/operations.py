@@ -114,6 +114,58 @@ def courier_delivery_times(verdicts: DataFrame, commands: DataFrame) -> DataFram
                                          percentile(0.9).alias("p90_hours"))
 
 
+def daily_order_states(state: DataFrame, verdicts: DataFrame, commands: DataFrame) -> DataFrame:
+    """``day, status, escrow_state, orders, value``: where orders and their escrow money stood at the end of each day.
+
+    ``state`` holds the orders as stored and ``verdicts`` come from the lifecycle replay of
+    ``commands``.  Days are those on which an accepted command was sent.  On each, an order is in the state
+    that its last accepted command (by ``seq``) of that day or earlier left.  Only moves between
+    states are carried: an order costs a row per move, not one per day.
+    """
+    sent = dedup_commands(commands).select("seq", _utc_date("ts").alias("day"))
+    accepted = verdicts.where("error is null").join(sent, "seq").select("order_id", "action", "seq", "day").checkpoint()
+    first_day, last_day = accepted.agg(F.min("day"), F.max("day")).first()
+
+    def first(action: str) -> Column:
+        return F.min(F.when(F.col("action") == action, F.col("seq"))).alias(action)
+
+    reached = accepted.groupBy("order_id").agg(first("pay"), first("pick_up"), first("deliver"))
+    so_far = Window.partitionBy("order_id").orderBy("day")
+    # One row per order and day is left before an order's days are put in order.
+    ends = (accepted.groupBy("order_id", "day").agg(F.max("seq").alias("seq"))
+            .withColumn("seq", F.max("seq").over(so_far))
+            .groupBy("order_id", "seq").agg(F.min("day").alias("day")))
+
+    def after(stored: str, *steps: tuple[str, str]) -> Column:
+        column = F.col(stored)
+        for action, name in steps:
+            column = F.when(F.col(action) <= F.col("seq"), F.lit(name)).otherwise(column)
+        return column
+
+    stored = state.select("order_id", "status", "escrow_state", "value")
+    moved = (ends.join(reached, "order_id").join(stored, "order_id").select(
+        "order_id", "day", after("status", ("pick_up", "PENDING"), ("deliver", "COMPLETE")).alias("status"),
+        F.when(F.col("escrow_state").isNotNull(), after(
+            "escrow_state", ("pay", "PAID"), ("pick_up", "COURIER_ASSIGNED"), ("deliver", "DELIVERED"))).alias("escrow_state"),
+        "value"))
+    # The stored state comes before all days; it counts from the first one unless a command of that day replaces it.
+    entered = stored.select("order_id", F.lit(None).cast("date").alias("day"), "status", "escrow_state", "value").unionByName(moved)
+    left = F.lead("day").over(Window.partitionBy("order_id").orderBy(F.asc_nulls_first("day")))
+    stays = entered.withColumn("left", left)
+    group = ["status", "escrow_state"]
+    changes = (stays.select(*group, F.explode(F.array(
+        F.struct(F.coalesce("day", F.lit(first_day)).alias("day"), F.lit(1).alias("orders"), F.col("value").alias("value")),
+        F.struct(F.col("left").alias("day"), F.lit(-1).alias("orders"), (-F.col("value")).alias("value")))).alias("c"))
+        .where("c.day is not null").groupBy(*group, "c.day").agg(F.sum("c.orders").alias("orders"), F.sum("c.value").alias("value")))
+    # From here on there is one row per state and day at most.
+    in_state = Window.partitionBy(*group).orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_state), 1), F.lit(last_day))
+    totals = changes.select(*group, "day", until.alias("until"), F.sum("orders").over(in_state).alias("orders"),
+                            F.sum("value").over(in_state).alias("value")).where("orders > 0")
+    return (totals.withColumn("day", F.explode(F.sequence("day", "until")))
+            .join(accepted.select("day").distinct(), "day", "left_semi").select("day", *group, "orders", "value"))
+
+
 DAILY_SALES_SQL = """
 SELECT CAST(o.created_at AS DATE) AS day, c.name AS category, SUM(l.quantity)::BIGINT AS units,
        SUM(p.price * l.quantity) AS revenue

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.validation import WALLET_PATTERN, first_error
 from storelytics.operators.joins import left_join_nullable
+from storelytics.plans.accounts import replay_account_requests
+from storelytics.plans.lifecycle import INVALID_ORDER_ID, MISSING_AUTH, replay_lifecycle, role_missing
 
 REGISTER_ROUTES = ("register_customer", "register_courier")
 ACTIONS = {"pay": "pay", "pick_up_order": "pick_up", "delivered": "deliver"}
@@ -114,3 +116,46 @@ def decode_order_commands(requests: DataFrame, orders: DataFrame) -> DecodedRequ
     priced = left_join_nullable(rows, prices, ["order_id"]).select(
         *rows.columns, F.when(F.col("action") == "pay", F.col("amount")).alias("amount"))
     return DecodedRequests(priced, _unreadable(parsed))
+
+
+@dataclass(frozen=True)
+class WebReplay:
+    """Outcome of a raw request log applied in arrival order."""
+
+    responses: DataFrame   # seq, route, http_status, message
+    account: DataFrame     # the tables as the log leaves them
+    store_order: DataFrame
+    escrow: DataFrame
+    unreadable: DataFrame  # requests whose body is no JSON object, with their text
+
+
+def replay_web_requests(requests: DataFrame, account: DataFrame, orders: DataFrame, escrow: DataFrame) -> WebReplay:
+    """Decode, judge and apply every account and order request, and give each its response.
+
+    An unreadable body counts as one without keys.  Account and order requests never change
+    what the other kind reads, so the two run side by side.
+    """
+    unreadable = (decode_account_requests(requests).unreadable
+                  .unionByName(_unreadable(_parsed(requests, list(ACTIONS)))))
+    readable = requests.withColumn("body", F.when(_is_object(F.try_parse_json("body")), F.col("body"))
+                                   .otherwise(F.lit("{}")))
+    accounts = replay_account_requests(decode_account_requests(readable).rows, account)
+    # A deletion's email is that of the signed-in user.
+    signed_out = (F.col("route") == "delete") & F.col("email").isNull()
+    answers = accounts.verdicts.select(
+        "seq", "route", F.when(signed_out, F.lit(MISSING_AUTH)).otherwise(F.col("error")).alias("message"))
+
+    commands = (decode_order_commands(readable, orders).rows
+                .withColumn("roles", F.when(F.col("actor").isNotNull(), F.col("roles"))).checkpoint())
+    # An id that is given but is no number names no order; it needs no state.
+    nameless = F.col("id_given") & F.col("order_id").isNull()
+    replay = replay_lifecycle(orders, escrow, commands.where(~nameless))
+    refused = commands.where(nameless).select("seq", "action", F.when(role_missing(), F.lit(MISSING_AUTH))
+                                              .otherwise(F.lit(INVALID_ORDER_ID)).alias("error"))
+    judged = replay.verdicts.select("seq", "action", "error").unionByName(refused)
+    route = F.element_at(F.create_map(*(F.lit(text) for name, action in ACTIONS.items() for text in (action, name))),
+                         F.col("action"))
+    answers = answers.unionByName(judged.select("seq", route.alias("route"), F.col("error").alias("message")))
+    status = F.when(F.col("message").isNull(), 200).when(F.col("message") == MISSING_AUTH, 401).otherwise(400)
+    return WebReplay(answers.select("seq", "route", status.alias("http_status"), "message"),
+                     accounts.accounts, replay.orders, replay.escrow, unreadable)

@@ -27,11 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storelytics.functions.text import store_key
-from storelytics.functions.validation import first_error as first_rule
 from storelytics.operators.ids import assign_increasing_ids, max_key
-from storelytics.plans.accounts import (CREDENTIALS_INVALID, EMAIL_EXISTS, EMAIL_INVALID, REGISTER_ROUTES,
-                                        UNKNOWN_USER, email_invalid, registration_static_error,
-                                        required_field_error)
+from storelytics.plans.accounts import (CREDENTIALS_INVALID, EMAIL_EXISTS, REGISTER_ROUTES, UNKNOWN_USER,
+                                        request_static_error)
 from storelytics.session import ship_package
 from storelytics.sources.tables import read_table
 from storelytics.streaming.batch_sinks import commit_batch, new_attempt, read_batch_outputs, write_batch_output
@@ -152,15 +150,8 @@ def identity_verdict_stream(requests: DataFrame, account: DataFrame, buckets: in
     ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     acc = account.select(store_key("email").alias("_ak"), *[F.col(c).alias(f"_a_{c}") for c in _ACCOUNT_FIELDS])
-    login_static = first_rule(
-        (required_field_error().isNotNull(), required_field_error()),
-        (email_invalid(), F.lit(EMAIL_INVALID)),
-    )
-    static = (F.when(F.col("route").isin(list(REGISTER_ROUTES)), registration_static_error())
-              .when(F.col("route") == "login", login_static)
-              .when((F.col("route") == "delete") & F.col("email").isNull(), F.lit(UNKNOWN_USER)))
     email_key = F.lower(F.coalesce("_a_email", "email"))
-    joined = (requests.withColumn("_static", static)
+    joined = (requests.withColumn("_static", request_static_error())
               .join(acc, store_key("email") == F.col("_ak"), "left")
               .withColumn("_key", email_key)
               .withColumn("_bucket", F.pmod(F.xxhash64(F.coalesce(email_key, F.col("seq").cast("string"))),

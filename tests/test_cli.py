@@ -15,4 +15,4 @@ def test_cli_writes_result(spark, scratch_dir):
 
 
 def test_cli_lists_every_job():
-    assert len(JOBS) == len(set(JOBS.values())) == 70
+    assert len(JOBS) == len(set(JOBS.values())) == 74

@@ -5,9 +5,12 @@ from itertools import permutations
 
 import pytest
 from conftest import sf_dir
+from helpers import duck, rows, sql_rows
 from pyspark.sql import functions as F
 
+from storelytics.jobs import customers as jobs
 from storelytics.operators.components import connected_groups
+from storelytics.operators.shares import share_borders
 from storelytics.plans import customers
 from storelytics.sources.tables import read_table
 
@@ -75,3 +78,29 @@ def test_also_bought_equals_plain_counting(spark, monkeypatch, block):
         ranked[a].append((-n, b))
     expected = [(a, k, b, -n) for a, found in ranked.items() for k, (n, b) in enumerate(sorted(found)[:5], 1)]
     assert sorted(map(tuple, customers.also_bought(lines, product).collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(jobs.customer_recommendations, customers.CUSTOMER_RECOMMENDATIONS_SQL),
+                                     (jobs.customer_segments, customers.CUSTOMER_SEGMENTS_SQL)],
+                         ids=["recommendations", "segments"])
+def test_matches_sql(spark, sf, job, sql):
+    expected = sql_rows(duck(sf_dir(sf)), sql)
+    got = rows(job(spark, sf_dir(sf)))
+    assert expected and [tuple(map(str, r)) for r in got] == [tuple(map(str, r)) for r in expected]
+
+
+def test_spellings_of_an_email_are_one_customer(spark):
+    """Made-up orders: one customer in three spellings, who must not be offered what any of them bought."""
+    orders = spark.createDataFrame([(1, "Ana@x.yz"), (2, "ana@x.yz"), (3, "aná@x.yz"), (4, "bo@x.yz")], "id long, customer string")
+    lines = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 1), (4, 2), (4, 4), (4, 9)], "order_id long, product_id long")
+    product = spark.createDataFrame([(k,) for k in range(1, 6)], "id long")
+    got = customers.customer_recommendations(orders, lines, product).collect()
+    assert [tuple(r) for r in got] == [("Ana@x.yz", 1, 4, 2)]
+
+
+@pytest.mark.parametrize("values", [[], [5], [1, 1, 1, 1, 1, 1, 2], list(range(11)), [3] * 40 + [1, 2, 9], [None, 4, 4, 7]])
+def test_share_borders(spark, values):
+    got = share_borders(spark.createDataFrame([(v,) for v in values], "v long").repartition(3), "v", 5)
+    known = sorted(v for v in values if v is not None)
+    assert got == ([known[-(-len(known) * k // 5) - 1] for k in range(1, 5)] if known else [])

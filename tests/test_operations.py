@@ -1,13 +1,18 @@
 """Operating figures compared with DuckDB over the same tables, and delivery times with hand-made logs."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from helpers import duck, rows, sql_rows
 from storelytics.jobs import operations as jobs
+from storelytics.jobs.lifecycle import run_replay
 from storelytics.plans import operations
+from storelytics.plans.lifecycle import lifecycle_state
+from storelytics.sources.tables import read_table
 
 CASES = [
     (jobs.daily_sales, operations.DAILY_SALES_SQL),
@@ -17,6 +22,10 @@ CASES = [
 ]
 
 
+def run_state(spark, store):
+    return lifecycle_state(read_table(spark, store, "store_order"), read_table(spark, store, "escrow"))
+
+
 def _rounded(table):
     """Sums of doubles depend on their order in the last digits."""
     return sorted((tuple(round(v, 4) if isinstance(v, float) else v for v in row) for row in table), key=repr)
@@ -57,3 +66,44 @@ def test_delivery_times(spark):
         spark.createDataFrame(commands + commands[:2], "seq long, actor string, ts timestamp")).collect()
     assert len(got) == 1 and got[0].courier == "a@x.yz" and got[0].deliveries == 4
     assert got[0].median_hours == pytest.approx(1.5) and got[0].p90_hours == pytest.approx(3.4)
+
+
+def _state_after(state, action):
+    """(status, escrow state) that an accepted command leaves."""
+    status, held = state
+    left = {"pay": (status, "PAID"), "pick_up": ("PENDING", "COURIER_ASSIGNED"), "deliver": ("COMPLETE", "DELIVERED")}[action]
+    return left[0], left[1] if held is not None else None
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("late", [False, True])
+def test_daily_states_equal_a_walk_through_the_log(spark, sf, late):
+    """With ``late``, made-up times shuffle the days of the commands against their order."""
+    commands = read_table(spark, sf_dir(sf), "order_commands")
+    if late:
+        commands = commands.withColumn("ts", F.timestamp_seconds(F.pmod(F.xxhash64("seq"), F.lit(9)) * 86400 * 2))
+    state = run_state(spark, sf_dir(sf))
+    verdicts = run_replay(spark, sf_dir(sf)).verdicts.checkpoint()
+    day = {r.seq: r.ts.astimezone(dt.timezone.utc).date() for r in commands.collect()}
+    stored = {r.order_id: ((r.status, r.escrow_state), r.value) for r in state.collect()}
+    current, reached = {o: s for o, (s, _) in stored.items()}, {}
+    for r in sorted(verdicts.where("error is null").collect(), key=lambda r: r.seq):
+        current[r.order_id] = _state_after(current[r.order_id], r.action)
+        reached.setdefault(r.order_id, []).append((r.seq, day[r.seq], current[r.order_id]))
+    expected = []
+    for d in {when for steps in reached.values() for _, when, _ in steps}:
+        orders, value = Counter(), Counter()
+        for o, (start, cents) in stored.items():
+            known = [s for _, when, s in reached.get(o, []) if when <= d]
+            at = known[-1] if known else start
+            orders[at] += 1
+            value[at] += cents or 0
+        expected += [(d, *at, n, value[at] if at[1] is not None else None) for at, n in orders.items()]
+    got = [tuple(r) for r in operations.daily_order_states(state, verdicts, commands).collect()]
+    assert expected and sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_no_accepted_command_gives_no_day(spark):
+    state = run_state(spark, sf_dir("sf0.001"))
+    verdicts = run_replay(spark, sf_dir("sf0.001")).verdicts.where("error is not null")
+    assert operations.daily_order_states(state, verdicts, read_table(spark, sf_dir("sf0.001"), "order_commands")).count() == 0

@@ -5,10 +5,13 @@ import re
 from collections import Counter
 
 import pytest
+import sequential_rules as rules
 from conftest import sf_dir
+from helpers import fold
 from pyspark.sql import functions as F
 
 from storelytics.jobs import web_requests as jobs
+from storelytics.operators.latest import latest_before
 from storelytics.plans import web_requests
 from storelytics.sources.tables import read_table
 
@@ -109,3 +112,77 @@ def test_unreadable_requests_are_written_with_their_text(spark, scratch_dir):
     log = read_table(spark, store, "request_log").where(F.col("route").isin(list(web_requests.ACTIONS)))
     assert rows.count() + aside.count() == log.count()
     assert aside.join(log, ["seq", "ts", "route"]).where(aside["body"].eqNullSafe(log["body"])).count() == aside.count()
+
+
+def expected_replay(requests, accounts, orders, escrow):
+    """Responses by ``seq``, emails left and order states left, one request after the other."""
+    prices = {r.id: r.price for r in orders}
+    people, commands, extra = [], [], {}
+    for r in requests:
+        body = read_object(r.body) or {}
+        if r.route not in web_requests.ACTIONS:
+            if r.route == "delete" and r.actor is None:
+                extra[r.seq] = "Missing Authorization Header"
+                continue
+            seq, _, route, forename, surname, email, length, credential = account_row(r, body)
+            people.append((seq, route, forename, surname, email, length, credential))
+            continue
+        seq, _, action, order_id, given, actor, roles, wallet, error, amount = command_row(r, body, prices)
+        if given and order_id is None:
+            order_id = -1
+        commands.append((seq, action, order_id, actor, roles if actor is not None else None, wallet, error, amount))
+    judged = rules.identity_requests([(a.email, a.credential, a.forename, a.surname, a.role) for a in accounts], people, True)
+    moved, final = rules.replay({o.id: dict(status=o.status, customer=o.customer, courier=o.courier) for o in orders},
+                                {e.order_id: dict(state=e.state, cw=e.customer_wallet, courier_wallet=e.courier_wallet, value=e.value)
+                                 for e in escrow}, commands)
+    emails = {a.email for a in accounts}
+    for seq, route, _, _, email, _, _ in sorted(people):
+        if judged[seq] is None and route != "login":
+            emails = {e for e in emails if fold(e) != fold(email)} | ({email} if route != "delete" else set())
+    return {**judged, **{seq: error for seq, (_, _, error) in moved.items()}, **extra}, emails, final
+
+
+def busy_requests(spark):
+    """Made-up requests in which three people sign up, sign in and leave over and over."""
+    emails = ["ana@shop.zq", "ANA@shop.zq", "bo@shop.zq"]
+    rows = []
+    for seq in range(400):
+        route = ["register_customer", "login", "delete", "login", "register_courier"][seq * 7919 % 31 % 5]
+        email = emails[seq * 104729 % 17 % 3]
+        body = json.dumps({"email": email, "password": f"password{seq * 31 % 13 % 2}", "forename": "A", "surname": "B"})
+        rows.append((seq, route, "aná@shop.zq" if seq % 5 == 0 else email, None, body))
+    made = spark.createDataFrame(rows, "seq long, route string, actor string, roles array<string>, body string")
+    return made.select("seq", F.timestamp_seconds("seq").alias("ts"), "route", "actor", "roles", "body")
+
+
+@pytest.mark.parametrize("case", ["sf0.01", "odd", "made up", "busy"])
+def test_replay_equals_one_request_after_the_other(spark, case):
+    store = sf_dir("odd" if case == "odd" else "sf0.01")
+    requests = busy_requests(spark) if case == "busy" else requests_of(spark, "made up") if case == "made up" \
+        else read_table(spark, store, "request_log")
+    if case == "made up":
+        requests = requests.withColumn("actor", F.when(F.col("seq") % 7 > 0, F.col("actor")))
+    account, orders, escrow = (read_table(spark, store, name) for name in ("account", "store_order", "escrow"))
+    log = requests.collect()
+    answers, emails, final = expected_replay(log, account.collect(), orders.collect(), escrow.collect())
+    replay = web_requests.replay_web_requests(requests, account, orders, escrow)
+    route = {r.seq: r.route for r in log}
+    status = {None: 200, "Missing Authorization Header": 401}
+    assert sorted(map(tuple, replay.responses.collect())) == [
+        (seq, route[seq], status.get(answers[seq], 400), answers[seq]) for seq in sorted(answers)]
+    left = replay.account.collect()
+    assert sorted(a.email for a in left) == sorted(emails) and len({a.id for a in left}) == len(left)
+    assert {o.id: (o.status, o.courier) for o in replay.store_order.collect()} == {o: s[:2] for o, s in final.items()}
+    held = {e.order_id: (e.state, e.courier_wallet) for e in replay.escrow.collect() if e.order_id in final}
+    assert held == {o: s[2:] for o, s in final.items() if s[2] is not None}
+
+
+@pytest.mark.parametrize("block", [1, 7, 1000])
+def test_latest_before(spark, block):
+    log = [(k * 37 % 200, "hot" if k % 3 else f"k{k % 7}", k if k % 4 == 0 else None) for k in range(200)]
+    last, expected = {}, []
+    for seq, key, value in sorted(log):
+        expected.append((seq, last.get(key)))
+        last[key] = value if value is not None else last.get(key)
+    got = latest_before(spark.createDataFrame(log, "seq long, key string, value long"), "key", "seq", "value", "before", block)
+    assert sorted(map(tuple, got.select("seq", "before").collect())) == expected

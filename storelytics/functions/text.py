@@ -2,18 +2,49 @@
 
 from __future__ import annotations
 
+import functools
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The store compares names and emails ignoring case and accents.
 STORE_COLLATION = "UNICODE_CI_AI"
 
+# Letters whose stroke counts as an accent, though Unicode does not take it apart.
+STROKED = {"đ": "d", "ħ": "h", "ł": "l", "ø": "o"}
+
 
 def store_key(col) -> Column:
     """A column that compares, groups and joins ignoring case and accents."""
     return F.collate(F.col(col) if isinstance(col, str) else col, STORE_COLLATION)
 
 
+@functools.cache
+def _accented() -> tuple[str, str]:
+    """Characters that are an ASCII letter or digit with marks or in another form, and what they stand for; then lone marks."""
+    letters, marks = {}, []
+    for c in map(chr, range(0x80, 0x20000)):
+        if unicodedata.combining(c):
+            marks.append(c)
+            continue
+        base = "".join(b for b in unicodedata.normalize("NFKD", c) if not unicodedata.combining(b)).lower()
+        base = STROKED.get(base, base)
+        if len(base) == 1 and base.isascii() and base.isalpha():
+            letters[c] = base
+        elif unicodedata.decimal(c, None) is not None:
+            letters[c] = str(unicodedata.decimal(c))
+    return "".join([*letters, *marks]), "".join(letters.values())
+
+
+def plain_text_key(col) -> Column:
+    """A plain string that is equal for texts which differ in case or accents of Latin letters only.
+
+    For places that need binary keys, such as a stream's state; elsewhere use :func:`store_key`.
+    """
+    return F.translate(F.lower(F.col(col) if isinstance(col, str) else col), *_accented())
+
+
 def has_wildcard(term: str) -> bool:
     """Whether a search term holds a '%' or '_' wildcard."""
     return "%" in term or "_" in term

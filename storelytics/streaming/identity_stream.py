@@ -7,11 +7,9 @@ absence) per email in a map state entry between micro-batches: an accepted
 sign-up creates the account, so a later sign-in with it succeeds and a later
 sign-up of the email fails; an accepted deletion removes it again.
 
-The state key is the lower-cased email of the stored account the request
-matches (ignoring case and accents), else the request's own email lower-cased.
-Only requests that pass the email form rule, which admits ASCII alone,
-create accounts, and for ASCII text lower-casing is exactly the store's
-case- and accent-blind comparison.  Requests without an email need no
+The state key is the email of the stored account the request matches
+(ignoring case and accents), else the request's own email, in lower case and
+without accents.  Requests without an email need no
 state and are judged alone.
 """
 
@@ -26,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from storelytics.functions.text import store_key
+from storelytics.functions.text import plain_text_key, store_key
 from storelytics.operators.ids import assign_increasing_ids, max_key
 from storelytics.plans.accounts import (CREDENTIALS_INVALID, EMAIL_EXISTS, REGISTER_ROUTES, UNKNOWN_USER,
                                         request_static_error)
@@ -150,7 +148,7 @@ def identity_verdict_stream(requests: DataFrame, account: DataFrame, buckets: in
     ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     acc = account.select(store_key("email").alias("_ak"), *[F.col(c).alias(f"_a_{c}") for c in _ACCOUNT_FIELDS])
-    email_key = F.lower(F.coalesce("_a_email", "email"))
+    email_key = plain_text_key(F.coalesce("_a_email", "email"))
     joined = (requests.withColumn("_static", request_static_error())
               .join(acc, store_key("email") == F.col("_ak"), "left")
               .withColumn("_key", email_key)

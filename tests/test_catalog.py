@@ -7,6 +7,7 @@ from conftest import sf_dir
 from helpers import duck, fold
 from storelytics import schemas
 from storelytics.jobs import catalog as jobs
+from storelytics.functions.text import store_key
 from storelytics.plans import catalog
 
 
@@ -104,6 +105,28 @@ def test_conflict_chain_between_files(spark):
     assert [(c.id, c.name) for c in cats] == [(1, "K")]
 
 
+def _import_chain(spark, files, walk_rows=None):
+    """Accepted files and Spark jobs run, where each made-up file shares a name with the next one."""
+    lines = spark.createDataFrame([(f"f{k:05}", n, f"K,Name {k + n},1") for k in range(files) for n in range(2)], schemas.CATALOG_LINES)
+    keys = catalog.parse_catalog_lines(lines).select("batch_id", store_key("name").alias("_k"))
+    spark.sparkContext.setJobGroup(f"chain {files}", "")
+    options = {} if walk_rows is None else {"walk_rows": walk_rows}
+    accepted = {r.batch_id for r in catalog._resolve_accepted_files(keys, **options).collect()}
+    return accepted, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain {files}"))
+
+
+def test_long_conflict_chains_take_no_more_jobs(spark):
+    short, jobs_short = _import_chain(spark, 20)
+    long, jobs_long = _import_chain(spark, 2000)
+    assert long == {f"f{k:05}" for k in range(0, 2000, 2)} and len(short) == 10
+    assert 0 < jobs_long <= jobs_short + 2
+
+
+@pytest.mark.parametrize("walk_rows", [0, 5])
+def test_conflicts_beyond_one_walk_are_settled_alike(spark, walk_rows):
+    assert _import_chain(spark, 9, walk_rows)[0] == _import_chain(spark, 9)[0]
+
+
 def test_csv_parse_matches_python_csv_on_random_lines(spark):
     import csv
     import random

@@ -163,6 +163,20 @@ def test_identity_stream_matches_sequential_rules(spark, scratch_dir):
     assert got == expected
 
 
+def test_accents_do_not_hide_accounts_that_the_stream_created(spark, scratch_dir):
+    """Made-up requests: signed up without accents, then deleted and looked for with them."""
+    rows = [(1, "register_customer", "jose@shop.zq"), (2, "delete", "josé@shop.zq"), (3, "delete", "jose@shop.zq"),
+            (4, "register_courier", "jose@shop.zq"), (5, "delete", "JØSE@shop.zq"), (6, "delete", "unknown@shop.zq")]
+    log = spark.createDataFrame(rows, "seq long, route string, email string").select(
+        "seq", F.timestamp_seconds("seq").alias("ts"), "route", F.lit("Jo").alias("forename"), F.lit("Se").alias("surname"),
+        "email", F.lit(9).alias("password_length"), F.lit("k").alias("credential"))
+    log.coalesce(1).write.parquet(os.path.join(scratch_dir, "logs", "identity_requests.parquet"))
+    work = os.path.join(scratch_dir, "work")
+    identity_stream.run_identity_stream(spark, sf_dir("sf0.001"), work, requests_dir=os.path.join(scratch_dir, "logs"))
+    got = {r.seq: r.error for r in identity_stream.identity_verdicts(spark, work).collect()}
+    assert got == {1: None, 2: None, 3: "Unknown user.", 4: None, 5: None, 6: "Unknown user."}
+
+
 def test_registered_stream_jobs_run(spark):
     from storelytics.jobs import streams
     store = sf_dir("sf0.001")

@@ -3,9 +3,10 @@
 Commands are hashed by order id into a fixed number of buckets.  A
 stateful processor handles a whole bucket per call and keeps each order's
 state (status, courier, escrow state, courier wallet and the last applied
-``seq``) in a map state entry keyed by order id, so a micro-batch costs one
-Python call per bucket, not per order, while state stays per order in the
-RocksDB state store.  An order's stored state (orders and escrow
+``seq``) in the RocksDB state store.  Orders are hashed further into pages, and
+a map state entry holds the orders of one page, so a micro-batch costs one
+Python call per bucket and two state calls per page, however many orders
+it touches.  An order's stored state (orders and escrow
 contracts) reaches the stream either by a join in each micro-batch or as
 initial state loaded once at start-up.  Commands apply in ``seq``
 order per order; a command whose ``seq`` was already applied is skipped, so
@@ -21,13 +22,16 @@ latest recorded state per order.
 
 from __future__ import annotations
 
+import itertools
+import json
 import re
 import sys
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -42,16 +46,12 @@ _WALLET = re.compile(r"(0x)?[0-9a-fA-F]{40}")
 
 OUTPUT_SCHEMA = ("seq long, order_id long, action string, error string, prev_status string, "
                  "status string, courier string, escrow_state string, courier_wallet string")
-STATE_SCHEMA = ("known boolean, status string, customer string, courier string, escrow_state string, "
-                "customer_wallet string, courier_wallet string, value long, last_seq long")
+# A page of orders: a JSON object from order id to the values of _STATE_FIELDS.
+STATE_SCHEMA = "orders string"
 _STATE_FIELDS = ["known", "status", "customer", "courier", "escrow_state", "customer_wallet",
                  "courier_wallet", "value", "last_seq"]
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
-
-
 def _same_wallet(a, b) -> bool:
     return a is not None and b is not None and a.lower() == b.lower()
 
@@ -63,7 +63,7 @@ def apply_command(st: dict, cmd: dict) -> str | None:
     """
     action = cmd["action"]
     roles = cmd["roles"]
-    if roles is None or REQUIRED_ROLE[action] not in list(roles):
+    if roles is None or REQUIRED_ROLE[action] not in roles:
         return MISSING_AUTH
     if not st["known"]:
         return INVALID_ORDER_ID
@@ -127,18 +127,28 @@ _CMD_FIELDS = ("action", "actor", "roles", "wallet", "wallet_error", "amount")
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 1024
+# Pages that all orders are hashed into; each lies in one bucket.
+PAGES = 1 << 15
 
-# Columns handed to the processor, in this order.
+# What the processor reads of a command and of an order's stored state.
 _START_COLUMNS = ["status", "customer", "courier", "escrow_state", "customer_wallet", "courier_wallet", "value"]
-_INPUT_COLUMNS = ["order_id", "seq"] + list(_CMD_FIELDS) + ["_bucket"]
-_JOINED_COLUMNS = (["order_id", "seq"] + list(_CMD_FIELDS) + [f"_s_{c}" for c in _START_COLUMNS]
-                   + ["_s_known", "_bucket"])
-_INITIAL_COLUMNS = ["order_id"] + _START_COLUMNS + ["_bucket"]
+_INPUT_COLUMNS = ["order_id", "seq", *_CMD_FIELDS, "_page"]
+_JOINED_COLUMNS = [*_INPUT_COLUMNS, *(f"_s_{c}" for c in _START_COLUMNS), "_s_known"]
+_INITIAL_COLUMNS = ["order_id", *_START_COLUMNS, "_page"]
+
+
+def _packed(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Bucket and one JSON text per row, which Python reads many times faster than a row of as many columns."""
+    return rows.select("_bucket", F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("_row"))
+
+
+def _unpacked(frame: pd.DataFrame) -> list[dict]:
+    return json.loads(f"[{','.join(frame.iloc[:, 1])}]")
 
 
 class OrderLifecycleProcessor(StatefulProcessor):
-    """Applies one bucket's commands order by order, with per-order map state.
+    """Applies one bucket's commands order by order, with their states kept in pages.
 
     With ``joined_start`` each command row carries its order's stored state
     (``_s_*`` columns, joined in every micro-batch), used the first time the
@@ -149,69 +159,63 @@ class OrderLifecycleProcessor(StatefulProcessor):
         self.joined_start = joined_start
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.orders = handle.getMapState("orders", "key long", STATE_SCHEMA)
+        self.orders = handle.getMapState("orders", "page int", STATE_SCHEMA)
+
+    def _read_page(self, page: int) -> dict:
+        stored = self.orders.getValue((page,))
+        return json.loads(stored[0]) if stored is not None else {}
+
+    def _write_page(self, page: int, orders: dict) -> None:
+        self.orders.updateValue((page,), (json.dumps(orders),))
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         """Load the stored state of the bucket's orders when the query first starts."""
-        frame = initialState.copy()
-        frame.columns = _INITIAL_COLUMNS
-        for row in frame.itertuples(index=False):
-            value = _none(row.value)
-            self.orders.updateValue((int(row.order_id),), (
-                True, _none(row.status), _none(row.customer), _none(row.courier), _none(row.escrow_state),
-                _none(row.customer_wallet), _none(row.courier_wallet), None if value is None else int(value), None))
+        rows = sorted(_unpacked(initialState), key=itemgetter("_page"))
+        for page, group in itertools.groupby(rows, key=itemgetter("_page")):
+            orders = self._read_page(page)
+            for row in group:
+                orders[str(row["order_id"])] = [True, *(row[c] for c in _START_COLUMNS), None]
+            self._write_page(page, orders)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = list(rows)
-        df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        df.columns = _JOINED_COLUMNS if self.joined_start else _INPUT_COLUMNS
-        # Missing ids make the column float, which cannot hold every seq: keep the keys whole numbers.
-        known = df["order_id"].notna()
-        df = df.assign(_key=-df["seq"].astype("int64"))
-        df.loc[known, "_key"] = df.loc[known, "order_id"].astype("int64")
-        df = df.sort_values(["_key", "seq"], kind="stable")
-        # Plain lists and index ranges per order: no pandas object per order.
-        cols = {c: df[c].tolist() for c in df.columns}
-        keys = cols["_key"]
+        commands = [command for frame in rows for command in _unpacked(frame)]
+        for command in commands:
+            command["_key"] = -command["seq"] if command["order_id"] is None else command["order_id"]
+        commands.sort(key=itemgetter("_page", "_key", "seq"))
         out = []
-        start, n = 0, len(keys)
-        while start < n:
-            end = start + 1
-            while end < n and keys[end] == keys[start]:
-                end += 1
-            out.extend(self._apply_order(int(keys[start]), cols, start, end))
-            start = end
+        for page, in_page in itertools.groupby(commands, key=itemgetter("_page")):
+            orders = self._read_page(page)
+            for state_key, group in itertools.groupby(in_page, key=itemgetter("_key")):
+                out.extend(self._apply_order(orders, state_key, list(group)))
+            self._write_page(page, orders)
         if out:
             yield pd.DataFrame.from_records(out, columns=_OUT_COLUMNS)
 
-    def _start_state(self, cols: dict, i: int) -> dict:
+    def _start_state(self, command: dict) -> dict:
         st = dict.fromkeys(_STATE_FIELDS)
         st["known"] = False
-        if self.joined_start and bool(_none(cols["_s_known"][i])):
-            st.update({c: _none(cols[f"_s_{c}"][i]) for c in _START_COLUMNS})
+        if self.joined_start and command["_s_known"]:
+            st.update({c: command[f"_s_{c}"] for c in _START_COLUMNS})
             st["known"] = True
-            if st["value"] is not None:
-                st["value"] = int(st["value"])
         return st
 
-    def _apply_order(self, state_key: int, cols: dict, start: int, end: int) -> list:
-        k = (state_key,)
+    def _apply_order(self, orders: dict, state_key: int, commands: list[dict]) -> list:
+        k = str(state_key)
         out = []
-        stored = self.orders.getValue(k)
+        stored = orders.get(k)
         if state_key < 0:
             if stored is not None:
                 return out
-            seq, action, roles = int(cols["seq"][start]), cols["action"][start], cols["roles"][start]
-            error = MISSING_AUTH if roles is None or REQUIRED_ROLE[action] not in list(roles) else MISSING_ORDER_ID
+            seq, action, roles = (commands[0][c] for c in ("seq", "action", "roles"))
+            error = MISSING_AUTH if roles is None or REQUIRED_ROLE[action] not in roles else MISSING_ORDER_ID
             out.append((seq, None, action, error, None, None, None, None, None))
-            self.orders.updateValue(k, (True, None, None, None, None, None, None, None, seq))
+            orders[k] = [True, None, None, None, None, None, None, None, seq]
             return out
-        st = dict(zip(_STATE_FIELDS, stored)) if stored is not None else self._start_state(cols, start)
-        for i in range(start, end):
-            seq = int(cols["seq"][i])
+        st = dict(zip(_STATE_FIELDS, stored)) if stored is not None else self._start_state(commands[0])
+        for cmd in commands:
+            seq = cmd["seq"]
             if st["last_seq"] is not None and seq <= st["last_seq"]:
                 continue
-            cmd = {c: _none(cols[c][i]) for c in _CMD_FIELDS}
             prev = st["status"]
             error = apply_command(st, cmd)
             st["last_seq"] = seq
@@ -220,7 +224,7 @@ class OrderLifecycleProcessor(StatefulProcessor):
                             st["escrow_state"], st["courier_wallet"]))
             else:
                 out.append((seq, state_key, cmd["action"], error, None, None, None, None, None))
-        self.orders.updateValue(k, tuple(st[f] for f in _STATE_FIELDS))
+        orders[k] = [st[f] for f in _STATE_FIELDS]
         return out
 
     def close(self) -> None:
@@ -232,8 +236,10 @@ class OrderLifecycleProcessor(StatefulProcessor):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _bucket_of(order_id, seq, buckets: int):
-    return F.pmod(F.xxhash64(F.coalesce(order_id, -seq)), F.lit(buckets))
+def _dealt(rows: DataFrame, key: Column, buckets: int) -> DataFrame:
+    """Add the page of each row's order and the bucket that the page lies in."""
+    return (rows.withColumn("_page", F.pmod(F.xxhash64(key), F.lit(PAGES)).cast("int"))
+            .withColumn("_bucket", F.pmod("_page", F.lit(buckets)).cast("long")))
 
 
 def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame, buckets: int = DEFAULT_BUCKETS,
@@ -251,11 +257,10 @@ def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame, buckets: int
     spark = commands.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    keyed = commands.withColumn("_bucket", _bucket_of(F.col("order_id"), F.col("seq"), buckets))
+    keyed = _dealt(commands, F.coalesce("order_id", -F.col("seq")), buckets)
     if starting_state == "initial":
-        initial = (state.withColumn("_bucket", _bucket_of(F.col("order_id"), F.lit(0), buckets))
-                   .select(*_INITIAL_COLUMNS).groupBy("_bucket"))
-        return (keyed.select(*_INPUT_COLUMNS).groupBy("_bucket")
+        initial = _packed(_dealt(state, F.col("order_id"), buckets), _INITIAL_COLUMNS).groupBy("_bucket")
+        return (_packed(keyed, _INPUT_COLUMNS).groupBy("_bucket")
                 .transformWithStateInPandas(statefulProcessor=OrderLifecycleProcessor(joined_start=False),
                                             outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None",
                                             initialState=initial))
@@ -263,7 +268,7 @@ def lifecycle_verdict_stream(commands: DataFrame, state: DataFrame, buckets: int
         raise ValueError(f"starting_state must be 'join' or 'initial', not {starting_state!r}")
     start = state.select("order_id", *[F.col(c).alias(f"_s_{c}") for c in _START_COLUMNS],
                          F.lit(True).alias("_s_known"))
-    joined = keyed.join(start, "order_id", "left").select(*_JOINED_COLUMNS)
+    joined = _packed(keyed.join(start, "order_id", "left"), _JOINED_COLUMNS)
     return (joined.groupBy("_bucket")
             .transformWithStateInPandas(statefulProcessor=OrderLifecycleProcessor(joined_start=True),
                                         outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None"))

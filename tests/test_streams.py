@@ -1,7 +1,9 @@
 """Streaming jobs equal their batch jobs, however the log is split or resumed."""
 
+import json
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -84,6 +86,30 @@ def test_commands_without_order_each_get_a_verdict(spark, scratch_dir):
     assert sorted(r.seq for r in spark.read.parquet(out).select("seq").collect()) == list(range(first, first + 500))
 
 
+def test_state_calls_depend_on_pages_not_orders():
+    """A thousand orders of one page, made up for the test, with a command each and then the same again."""
+    calls = []
+
+    class Pages(dict):
+        def getValue(self, key):
+            calls.append(key)
+            return self.get(key)
+
+        def updateValue(self, key, value):
+            calls.append(key)
+            self[key] = value
+
+    processor = lifecycle_stream.OrderLifecycleProcessor(joined_start=False)
+    processor.orders = Pages()
+    commands = [json.dumps({"order_id": i, "seq": i, "action": "pay", "actor": "a", "roles": ["customer"], "wallet": None,
+                            "wallet_error": None, "amount": None, "_page": 7}) for i in range(1, 1001)]
+    frame = pd.DataFrame({"_bucket": 7, "_row": commands})
+    first = pd.concat(processor.handleInputRows((7,), iter([frame]), None))
+    assert first["seq"].tolist() == list(range(1, 1001)) and set(first["error"]) == {"Invalid order id."}
+    assert not list(processor.handleInputRows((7,), iter([frame]), None))
+    assert len(calls) == 4
+
+
 def test_late_commands_are_told_from_repeats(spark, scratch_dir):
     """Commands 1 and 5 of an order, then 3, 6 and a repeat of 5; made up for the test."""
     store, logs = sf_dir("sf0.001"), os.path.join(scratch_dir, "logs")

@@ -124,6 +124,17 @@ def test_late_commands_are_told_from_repeats(spark, scratch_dir):
     assert [r.seq for r in late.collect()] == [3]
 
 
+def test_staged_files_do_not_grow_with_uploads(spark, scratch_dir):
+    """Forty uploads of one line, made up for the test, arrive in one file."""
+    logs, work = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "work")
+    lines = [(f"u{i:02d}", 0, f"new,thing number {i},1") for i in range(40)]
+    spark.createDataFrame(lines, catalog_stream.LINES).coalesce(1).write.parquet(os.path.join(logs, "catalog_lines.parquet"))
+    catalog_stream.run_catalog_stream(spark, sf_dir("sf0.001"), work, lines_dir=logs)
+    written = [f for _, _, files in os.walk(os.path.join(work, "staged")) for f in files if f.endswith(".parquet")]
+    assert len(written) < 20
+    assert catalog_stream.catalog_stream_verdicts(spark, work).where("accepted").count() == 40
+
+
 def test_late_upload_lines_are_kept(spark, scratch_dir):
     """Uploads a and b, then c with one more line of a, then only a late line; made up for the test."""
     store, logs, work = sf_dir("sf0.001"), os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "work")

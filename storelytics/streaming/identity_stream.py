@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storelytics.functions.text import plain_text_key, store_key
 from storelytics.operators.ids import assign_increasing_ids, max_key
+from storelytics.operators.joins import hashed
 from storelytics.plans.accounts import (CREDENTIALS_INVALID, EMAIL_EXISTS, REGISTER_ROUTES, UNKNOWN_USER,
                                         request_static_error)
 from storelytics.session import ship_package
@@ -150,7 +151,7 @@ def identity_verdict_stream(requests: DataFrame, account: DataFrame, buckets: in
     acc = account.select(store_key("email").alias("_ak"), *[F.col(c).alias(f"_a_{c}") for c in _ACCOUNT_FIELDS])
     email_key = plain_text_key(F.coalesce("_a_email", "email"))
     joined = (requests.withColumn("_static", request_static_error())
-              .join(acc, store_key("email") == F.col("_ak"), "left")
+              .join(hashed(acc), store_key("email") == F.col("_ak"), "left")
               .withColumn("_key", email_key)
               .withColumn("_bucket", F.pmod(F.xxhash64(F.coalesce(email_key, F.col("seq").cast("string"))),
                                             F.lit(buckets)))

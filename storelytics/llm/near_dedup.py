@@ -8,9 +8,10 @@
    that its signature resembles most; links that the full sets confirm give components.
 3. Members of buckets that still hold several components meet once more, on the
    rarest shingles of their sets.  Two similar sets, read from the rarest shingle on, have
-   one in common before a quarter of the larger and a seventh of the smaller set is over.  Sets
-   that differ by more have nothing but shingles of their own there, so texts just below the threshold
-   do not meet, however many there are.  Who meets another component is compared with its sets.
+   one in common before a quarter of the larger and a seventh of the smaller set is over.  What
+   follows that shingle bounds how much the two can share, so members whose sizes rule out a link
+   there do not meet, and neither do texts just below the threshold, however many there are.  Who
+   meets another component is compared with its sets.
 
 Large components are dealt out as a grid of blocks, so one task never holds a whole hot group.
 """
@@ -119,10 +120,11 @@ def _likeliest_centres(buckets: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _early_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, id, first`` where a member may meet one of another component.
+    """``shingle, id, n, reach`` where a member may meet one of another component.
 
     ``members`` has ``id`` and ``component``.  All sets are read in one order, the
-    shingles that fewest members have first.  ``first`` marks those early enough for the smaller of two sets.
+    shingles that fewest members have first.  Two sets whose first common shingle this is share no more than
+    what follows it in either, so a similar set has ``reach`` shingles at most.  ``n`` is the member's own number.
     """
     rows = sets.join(members, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = (rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), (F.min("component") < F.max("component")).alias("mixed"))
@@ -132,17 +134,17 @@ def _early_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("times", "shingle")) - 1
     return (rows.join(shared, "shingle").withColumn("place", place)
             .where(F.col("mixed") & (100 * F.col("place") <= (100 - percent) * F.col("n")))
-            .select("shingle", "id", ((100 + percent) * F.col("place") <= (100 - percent) * F.col("n")).alias("first")))
+            .select("shingle", "id", "n", F.floor((100 * F.col("n") - (100 + percent) * F.col("place")) / percent).alias("reach")))
 
 
 def _meetings(early: DataFrame, labelled: DataFrame, largest_only: bool) -> DataFrame:
     """``id, component``: members, and the larger components that they meet on an early shingle, or only the largest."""
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     rows = early.join(labelled.join(sizes, "component").select("id", F.struct("members", "component").alias("of")), "id")
-    held = rows.groupBy("shingle", F.col("of").alias("other")).agg(F.max("first").alias("other_first"))
+    held = rows.groupBy("shingle", F.col("of").alias("other")).agg(F.min("n").alias("least"), F.max("reach").alias("furthest"))
     if largest_only:
-        held = held.groupBy("shingle").agg(F.max("other").alias("other"), F.max("other_first").alias("other_first"))
-    met = rows.join(held, "shingle").where("of < other and (first or other_first)")
+        held = held.groupBy("shingle").agg(F.max(F.struct("other", "least", "furthest")).alias("held")).select("shingle", "held.*")
+    met = rows.join(held, "shingle").where("of < other and least <= reach and n <= furthest")
     met = met.groupBy("id").agg(F.max("other").alias("other")) if largest_only else met.select("id", "other").distinct()
     return met.select("id", F.col("other.component").alias("component"))
 

@@ -272,8 +272,9 @@ def repeated_starts(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     if some_large:
         found = found.union(_repeated_in_large(
             dictionary(entries.join(F.broadcast(large), "anchor", "left_semi")), match))
-    return (places.where("known").select("doc", "version", "begin", "stop").union(found)
-            .groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "stop")).alias("marks")))
+    # Written out, so that the search's shuffles are gone before the texts are shuffled once more to be cut.
+    return keep_table(places.where("known").select("doc", "version", "begin", "stop").union(found)
+                      .groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "stop")).alias("marks")), "marks")
 
 
 def cut_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:

@@ -1,8 +1,10 @@
 """Corpus operators against brute force on small texts made up for the tests."""
 
+import glob
 import hashlib
 import pickle
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from storelytics.llm import bpe, exact_dedup, html_text, line_dedup, near_dedup, packing, quality_model, quality_rules
 from storelytics.llm import substring_dedup, toxicity
 from storelytics.llm.shingles import jaccard_at_least, shingle_set
+from storelytics.llm.tables import keep_table
 from storelytics.llm.units import SPLIT_PATTERN, pre_tokens, read_ranks, units
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "a" * 3000), (904, "é" * 500), (905, "one  two \n three "),
@@ -207,6 +210,35 @@ def test_texts_just_below_the_threshold_do_not_meet(spark, monkeypatch):
     assert sum(table.count() for table in written["meetings"]) <= 4
 
 
+def test_texts_do_not_meet_a_group_that_their_length_rules_out(spark, monkeypatch):
+    """Short texts around a common passage are near copies of each other; longer ones are 73 % alike to them at most."""
+    rng = random.Random(6)
+    common, written = words(rng, 400, "abcdefghijklmnop").split(" "), {}
+    keep = near_dedup.keep_table
+    monkeypatch.setattr(near_dedup, "keep_table", lambda df, name: written.setdefault(name, []).append(keep(df, name)) or
+                        written[name][-1])
+    texts = [" ".join(common + [f"own{k}x{j}" for j in range(36 if k < 20 else 110)]) for k in range(220)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(df).collect()}
+    assert got == {k: 0 if k < 20 else k for k in range(220)}
+    assert sum(table.count() for table in written["meetings"]) <= 20
+
+
+def test_kept_tables_leave_no_shuffle_files(spark):
+    folders = [str(f) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = files()
+    kept = keep_table(spark.range(1000).repartition(4, "id"), "numbers")
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert kept.count() == 1000
+
+
 def test_texts_that_share_an_id_keep_their_links(spark):
     rng = random.Random(8)
     one, two, three = (words(rng, 80) for _ in range(3))

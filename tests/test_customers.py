@@ -80,6 +80,16 @@ def test_also_bought_equals_plain_counting(spark, monkeypatch, block):
     assert sorted(map(tuple, customers.also_bought(lines, product).collect())) == sorted(expected)
 
 
+def test_also_bought_deals_its_pairs_to_more_tasks_as_they_grow(spark, monkeypatch):
+    lines, product = (read_table(spark, sf_dir("sf0.001"), name) for name in ("order_line", "product"))
+    whole, asked, shuffle = rows(customers.also_bought(lines, product)), [], customers.at_least_partitions
+    monkeypatch.setattr(customers, "at_least_partitions", lambda spark, n: asked.append(n) or shuffle(spark, n))
+    for size in (1000, 500):
+        monkeypatch.setattr(customers, "PAIRS_IN_TASK", size)
+        assert rows(customers.also_bought(lines, product)) == whole
+    assert 1 < asked[0] < asked[1]
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(jobs.customer_recommendations, customers.CUSTOMER_RECOMMENDATIONS_SQL),
                                      (jobs.customer_segments, customers.CUSTOMER_SEGMENTS_SQL)],

@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storelytics.plans.lifecycle import (INVALID_ORDER_ID, MISSING_AUTH, MISSING_ORDER_ID, REQUIRED_ROLE,
                                          lifecycle_state)
-from storelytics.plans.reports import COMPLETE, product_statistics
+from storelytics.plans.reports import COMPLETE
 from storelytics.session import ship_package
 from storelytics.sources.tables import read_table
 from storelytics.streaming.sources import read_log_stream
@@ -322,21 +322,22 @@ def live_product_statistics(product: DataFrame, lines: DataFrame, orders: DataFr
     """Product statistics after the streamed commands, updated by deltas.
 
     Only accepted commands that move an order across COMPLETE change the
-    report; their lines move between waiting and sold.  The stored report is
-    adjusted by those deltas instead of re-aggregating every order line.
+    report; their lines move between waiting and sold.  Stored orders and
+    their moves are brought together first, so the order lines are read and shuffled once.
     """
     crossing = (verdicts.where(F.col("error").isNull() & F.col("order_id").isNotNull()
                                & ((F.col("prev_status") == COMPLETE) != (F.col("status") == COMPLETE)))
                 .select("order_id", F.when(F.col("status") == COMPLETE, 1).otherwise(-1).alias("_dir")))
-    net = crossing.groupBy("order_id").agg(F.sum("_dir").alias("_dir")).where(F.col("_dir") != 0)
-    moved = (lines.select("order_id", "product_id", "quantity").join(net, "order_id")
-             .groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint") * F.col("_dir")).alias("_d")))
+    complete = F.when(F.col("status") == COMPLETE, 1).otherwise(0)
+    stored = orders.select(F.col("id").alias("order_id"), complete.alias("_sold"), F.lit(1).alias("_all"))
+    weights = (stored.unionByName(crossing.select("order_id", F.col("_dir").alias("_sold"), F.lit(0).alias("_all")))
+               .groupBy("order_id").agg(F.sum("_sold").alias("_sold"), F.sum("_all").alias("_all")))
+    q = F.col("quantity").cast("bigint")
+    units = (lines.select("order_id", "product_id", "quantity").join(weights.where("_all > 0"), "order_id")
+             .groupBy("product_id").agg(F.sum(q * F.col("_sold")).alias("sold"),
+                                        F.sum(q * (F.col("_all") - F.col("_sold"))).alias("waiting")))
     p = product.select(F.col("id").alias("product_id"), "name")
-    deltas = moved.join(p, "product_id").groupBy("name").agg(F.sum("_d").alias("_d"))
-    base = product_statistics(product, lines, orders)
-    return (base.join(deltas, "name", "left")
-            .select("name", (F.col("sold") + F.coalesce("_d", F.lit(0))).cast("bigint").alias("sold"),
-                    (F.col("waiting") - F.coalesce("_d", F.lit(0))).cast("bigint").alias("waiting")))
+    return units.join(p, "product_id").groupBy("name").agg(F.sum("sold").alias("sold"), F.sum("waiting").alias("waiting"))
 
 
 def final_tables(orders: DataFrame, escrow: DataFrame | None,

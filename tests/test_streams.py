@@ -110,6 +110,17 @@ def test_state_calls_depend_on_pages_not_orders():
     assert len(calls) == 4
 
 
+def test_live_statistics_read_order_lines_once(spark):
+    store = sf_dir("sf0.001")
+    verdicts = spark.createDataFrame([(1, 1, None, "PENDING", "COMPLETE")],
+                                     "seq long, order_id long, error string, prev_status string, status string")
+    df = lifecycle_stream.live_product_statistics(*(read_table(spark, store, name) for name in
+                                                    ("product", "order_line", "store_order")), verdicts)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert text.count("order_line.parquet") == 1
+
+
 def test_late_commands_are_told_from_repeats(spark, scratch_dir):
     """Commands 1 and 5 of an order, then 3, 6 and a repeat of 5; made up for the test."""
     store, logs = sf_dir("sf0.001"), os.path.join(scratch_dir, "logs")

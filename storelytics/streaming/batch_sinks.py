@@ -30,6 +30,22 @@ def write_batch_output(df: DataFrame, work_dir: str, table: str, batch_id: int,
     df.write.mode("errorifexists").parquet(f"{work_dir.rstrip('/')}/{table}/batch_id={batch_id}/attempt={attempt}")
 
 
+def publish_batch_output(df: DataFrame, work_dir: str, table: str, batch_id: int) -> None:
+    """Write a micro-batch's only table as the folder ``<table>/batch_id=<n>``, which appears whole or not at all.
+
+    The rows are written to a folder of their own first, and renaming it commits
+    them; so ``<table>`` can be read as it is, without commit markers.
+    """
+    spark, root = df.sparkSession, work_dir.rstrip("/")
+    staged, target = f"{root}/_staged/{new_attempt()}", f"{root}/{table}/batch_id={batch_id}"
+    df.write.mode("errorifexists").parquet(staged)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(f"{root}/{table}"))
+    if not fs.rename(path(staged), path(target)):
+        raise OSError(f"{staged} could not be renamed to {target}")
+
+
 def commit_batch(spark: SparkSession, work_dir: str, batch_id: int, attempt: str) -> None:
     """Mark an attempt's outputs complete; written last."""
     marker = spark.createDataFrame([(batch_id, attempt)], "committed_batch long, committed_attempt string")
